@@ -1,0 +1,21 @@
+"""Size-checked broadcast for lookup tables supplied by callers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are shipped to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check is a bounded action (it stops counting after ``max_rows + 1`` rows),
+    so it stays cheap even when a caller passes something large by mistake; in
+    that case the plain DataFrame is returned and Spark picks a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
