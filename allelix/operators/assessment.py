@@ -374,3 +374,9 @@ SELECT request_id, coalesce(user_id, 'anonymous-' || substr(sha256(CAST(request_
        created_at
 FROM assessment_requests
 """
+
+STREAM_ASSESS_REQUESTS_SQL = _RELEVANT_LINES_SQL + """
+SELECT drug_name, count(*) AS assessments, count_if(lv = 'HIGH') AS high, count_if(lv = 'MODERATE') AS moderate,
+       count_if(lv = 'LOW') AS low, CAST(avg(s) AS DOUBLE) AS mean_score
+FROM basic_l GROUP BY drug_name
+"""
