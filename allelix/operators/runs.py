@@ -56,30 +56,45 @@ def _drug_level_counts(runs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s")))
 
 
-def _ranked_names(name_col: str, count_col: str) -> F.Column:
-    """Names ordered by count descending then name ascending (binary order)."""
-    return F.transform(
-        F.sort_array(F.collect_list(F.struct((-F.col(count_col)).alias("k"), F.col(name_col).alias("v")))),
-        lambda x: x["v"])
+def _level_map(cells: F.Column) -> F.Column:
+    """level -> run count from an array of (drug_name, level, n) cells."""
+    levels = F.array_distinct(F.transform(cells, lambda c: c["level"]))
+    return F.map_from_entries(F.transform(levels, lambda lv: F.struct(
+        lv.alias("level"),
+        F.aggregate(F.filter(cells, lambda c: c["level"] == lv), F.lit(0).cast("bigint"),
+                    lambda acc, c: acc + c["n"]).alias("n"))))
+
+
+def _top_names(cells: F.Column, k: int) -> F.Column:
+    """Up to k drug names by summed count descending, ties by name ascending (binary order)."""
+    drugs = F.array_distinct(F.transform(cells, lambda c: c["drug_name"]))
+    ranked = F.sort_array(F.transform(drugs, lambda d: F.struct(
+        (-F.aggregate(F.filter(cells, lambda c: c["drug_name"] == d), F.lit(0).cast("bigint"),
+                      lambda acc, c: acc + c["n"])).alias("k"),
+        d.alias("v"))))
+    return F.transform(F.slice(ranked, 1, k), lambda x: x["v"])
+
+
+def _cells() -> F.Column:
+    return F.collect_list(F.struct("drug_name", "level", "n"))
 
 
 def community_analytics(runs: DataFrame, drug: str | None = None, k: int = 5) -> DataFrame:
     """One-row overview of finished runs: count, mean score, level map, top drugs.
 
-    ``drug`` (optional) restricts the overview to one exact drug name.
+    Runs are pre-aggregated to (drug, level) cells; one global aggregate then
+    collects the cells, whose number is bounded by the drug vocabulary, and
+    the level map and top drugs are computed from them in-row. ``drug``
+    (optional) restricts the overview to one exact drug name.
     """
     if drug:
         runs = runs.where(F.col("drug_name") == drug)
-    g = _drug_level_counts(runs)
-    totals = g.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_runs"),
-                   F.sum("s").alias("_s"))
-    totals = totals.select("total_runs", mean_as_double("_s", "total_runs").alias("mean_score"))
-    levels = (g.groupBy("level").agg(F.sum("n").alias("n"))
-              .agg(F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("level_counts")))
-    top = (g.groupBy("drug_name").agg(F.sum("n").alias("n"))
-           .orderBy(F.col("n").desc(), F.col("drug_name").asc()).limit(k)
-           .agg(_ranked_names("drug_name", "n").alias("top_drugs")))
-    return totals.crossJoin(levels).crossJoin(top)
+    g = _drug_level_counts(runs).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_runs"), F.sum("s").alias("_s"),
+        _cells().alias("_cells"))
+    return g.select("total_runs", mean_as_double("_s", "total_runs").alias("mean_score"),
+                    _level_map(F.col("_cells")).alias("level_counts"),
+                    _top_names(F.col("_cells"), k).alias("top_drugs"))
 
 
 def top_drugs(runs: DataFrame, k: int = 5) -> DataFrame:
@@ -118,29 +133,27 @@ SELECT * FROM r WHERE rank <= 5
 def user_analytics(runs: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:
     """Per user (from runs and requests): runs, mean score, level map, top drugs, last time.
 
-    Users with no finished run get 0, 0.0, an empty map, an empty array and null.
+    Runs are pre-aggregated to (user, drug, level) cells with a map-side
+    partial aggregate, so a clinic account with a large share of all runs
+    reaches the per-user step as a few combined rows. One per-user aggregate
+    then collects the user's cells (bounded by drugs x levels) and the level
+    map and top drugs come from them in-row. Users with no finished run get 0,
+    0.0, an empty map, an empty array and null.
     """
     users = (runs.select("user_id").unionByName(requests.select("user_id"))
              .where(F.col("user_id").isNotNull()).distinct())
     ud = (finished_runs(runs).groupBy("user_id", "drug_name", "level")
-          .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s"),
-               F.max("created_at").alias("t")))
+          .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s"), F.max("created_at").alias("t")))
     per_user = ud.groupBy("user_id").agg(F.sum("n").alias("total_runs"), F.sum("s").alias("_s"),
-                                         F.max("t").alias("last_assessment_at"))
-    levels = (ud.groupBy("user_id", "level").agg(F.sum("n").alias("n"))
-              .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("level_counts")))
-    drug_counts = ud.groupBy("user_id", "drug_name").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("user_id").orderBy(F.col("n").desc(), F.col("drug_name").asc())
-    tops = (drug_counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-            .groupBy("user_id").agg(_ranked_names("drug_name", "n").alias("top_drugs")))
-    out = users.join(per_user, "user_id", "left").join(levels, "user_id", "left").join(tops, "user_id", "left")
+                                         F.max("t").alias("last_assessment_at"), _cells().alias("_cells"))
+    out = users.join(per_user, "user_id", "left")
     total = F.coalesce(F.col("total_runs"), F.lit(0)).cast("bigint")
     return out.select(
         "user_id",
         total.alias("total_runs"),
         mean_as_double("_s", total).alias("mean_score"),
-        F.coalesce("level_counts", F.create_map().cast("map<string,bigint>")).alias("level_counts"),
-        F.coalesce("top_drugs", F.array().cast("array<string>")).alias("top_drugs"),
+        F.coalesce(_level_map(F.col("_cells")), F.create_map().cast("map<string,bigint>")).alias("level_counts"),
+        F.coalesce(_top_names(F.col("_cells"), k), F.array().cast("array<string>")).alias("top_drugs"),
         "last_assessment_at")
 
 

@@ -201,3 +201,25 @@ SELECT v.upload_id, CAST(sum(coalesce(s.di, 0)) AS BIGINT) AS drug_interactions,
        CAST(sum(coalesce(s.hs, 0)) AS BIGINT) AS high_significance_interactions
 FROM variant_calls v LEFT JOIN s ON v.gene = s.gene GROUP BY v.upload_id
 """
+
+
+def upload_gene_rollup(variants: DataFrame, knowledge: DataFrame) -> DataFrame:
+    """Per upload, in one pass over the variant lines: the columns of :func:`upload_gene_features`
+    and of :func:`upload_interactions`.
+
+    Lines are reduced to (upload, gene) cells with their line, exact 'HIGH'
+    impact and exact 'Pathogenic' counts; the cells carry everything both
+    per-upload results need, so the largest table is scanned and shuffled once.
+    """
+    cells = variants.groupBy("upload_id", "gene").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col("impact") == "HIGH").alias("_hi"),
+        F.count_if(F.col("clinical_significance") == "Pathogenic").alias("_pa"))
+    j = cells.join(gene_interaction_stats(knowledge), "gene", "left")
+    return j.groupBy("upload_id").agg(
+        F.count("gene").alias("unique_genes"),
+        F.sum("_hi").cast("bigint").alias("high_impact_variants"),
+        F.sum("_pa").cast("bigint").alias("pathogenic_variants"),
+        F.sum(F.col("_lines") * F.coalesce("drug_interactions", F.lit(0))).cast("bigint").alias("drug_interactions"),
+        F.sum(F.col("_lines") * F.coalesce("high_significance_interactions", F.lit(0))).cast("bigint")
+        .alias("high_significance_interactions"))

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from allelix.operators import assessment as ops
 from allelix.session import fresh_dir
-from allelix.sources.tables import Tables
+from allelix.sources.tables import Tables, spread
 from allelix.sources.vcf import parse_vcf_requests as parse_lines
 
 
+def _requests(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(Tables(spark, folder).assessment_requests)
+
+
 def write_quarantine(requests: DataFrame, path: str) -> None:
     """Invalid requests with their reason, as Parquet."""
     (ops.normalize_requests(requests).where(~F.col("valid"))
@@ -40,13 +44,13 @@ def _side_outputs(spark: SparkSession, requests: DataFrame, out_dir: str | None,
 
 
 def normalize_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = Tables(spark, folder).assessment_requests
+    req = _requests(spark, folder)
     _side_outputs(spark, req, out_dir, "normalize_requests", rejects=False)
     return ops.normalize_requests(req)
 
 
 def parse_vcf_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = Tables(spark, folder).assessment_requests
+    req = _requests(spark, folder)
     out_dir = out_dir or fresh_dir(spark, "parse_vcf_requests")
     variants, rejects = parse_lines(req)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
@@ -54,36 +58,36 @@ def parse_vcf_requests(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def relevant_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.relevant_variants(Tables(spark, folder).assessment_requests)
+    return ops.relevant_variants(_requests(spark, folder))
 
 
 def assess_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = Tables(spark, folder).assessment_requests
+    req = _requests(spark, folder)
     _side_outputs(spark, req, out_dir, "assess_requests")
     return ops.assess_requests(req)
 
 
 def assess_requests_enhanced(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = Tables(spark, folder).assessment_requests
+    req = _requests(spark, folder)
     _side_outputs(spark, req, out_dir, "assess_requests_enhanced")
     return ops.assess_requests_enhanced(req)
 
 
 def drug_risk_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.drug_risk_report(Tables(spark, folder).assessment_requests)
+    return ops.drug_risk_report(_requests(spark, folder))
 
 
 def run_features(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.run_features(Tables(spark, folder).assessment_requests)
+    return ops.run_features(_requests(spark, folder))
 
 
 def count_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.count_evidence(Tables(spark, folder).assessment_requests)
+    return ops.count_evidence(_requests(spark, folder))
 
 
 def gene_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.gene_evidence(Tables(spark, folder).assessment_requests)
+    return ops.gene_evidence(_requests(spark, folder))
 
 
 def recommendation_text(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.recommendation_text(Tables(spark, folder).assessment_requests)
+    return ops.recommendation_text(_requests(spark, folder))
