@@ -223,3 +223,72 @@ def upload_gene_rollup(variants: DataFrame, knowledge: DataFrame) -> DataFrame:
         F.sum(F.col("_lines") * F.coalesce("drug_interactions", F.lit(0))).cast("bigint").alias("drug_interactions"),
         F.sum(F.col("_lines") * F.coalesce("high_significance_interactions", F.lit(0))).cast("bigint")
         .alias("high_significance_interactions"))
+
+
+def _upload_rollup(items: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: lines, distinct uploads and flag counts, pre-aggregated per (key, upload)."""
+    cells = items.groupBy(key, "upload_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_flag").alias("_flagged"))
+    return cells.groupBy(key).agg(
+        F.sum("_lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("uploads"),
+        F.sum("_flagged").cast("bigint").alias("flagged"))
+
+
+def gene_hotspots(variants: DataFrame) -> DataFrame:
+    """Per pharmacogene named in the variant lines: lines, uploads and the high-impact share.
+
+    Gene fields may list several genes (``CYP2C9;VKORC1``) in any case with
+    stray spaces; each listed gene counts once per line after trimming and
+    upper-casing. Lines are reduced per (gene, upload) before the per-gene
+    step, so a whole-genome upload costs one row per gene.
+    """
+    genes = variants.select(
+        "upload_id", F.explode(F.array_distinct(F.filter(
+            F.transform(F.split(F.col("gene"), ";"), lambda g: F.upper(F.trim(g))), lambda g: F.length(g) > 0)))
+        .alias("gene"), (F.upper(F.col("impact")) == "HIGH").cast("int").alias("_flag"))
+    g = _upload_rollup(genes.withColumn("_flag", F.coalesce("_flag", F.lit(0))), "gene")
+    return g.select("gene", "lines", "uploads", F.col("flagged").alias("high_impact_lines"),
+                    (F.col("flagged") / F.col("lines")).alias("high_impact_share"))
+
+
+GENE_HOTSPOTS_SQL = """
+WITH g AS (SELECT upload_id, unnest(list_distinct(list_filter(list_transform(string_split(gene, ';'),
+             lambda x: upper(trim(x))), lambda x: length(x) > 0))) AS gene,
+             coalesce(CAST(upper(impact) = 'HIGH' AS INTEGER), 0) AS flag
+           FROM variant_calls WHERE gene IS NOT NULL)
+SELECT gene, count(*) AS lines, count(DISTINCT upload_id) AS uploads, CAST(sum(flag) AS BIGINT) AS high_impact_lines,
+       sum(flag) / count(*) AS high_impact_share
+FROM g GROUP BY gene
+"""
+
+
+def drug_interaction_mentions(variants: DataFrame) -> DataFrame:
+    """Per drug named in the variant lines' interaction field: lines, uploads and HIGH-level mentions.
+
+    The field lists drugs separated by ',' or ';', each optionally followed by
+    ':LEVEL'; names are trimmed and lower-cased. A drug counts once per line,
+    flagged when any of its mentions on that line has level HIGH.
+    """
+    items = F.filter(F.transform(F.split(F.col("drug_interactions"), "[,;]"), lambda x: F.struct(
+        F.lower(F.trim(F.substring_index(x, ":", 1))).alias("drug"),
+        F.coalesce(F.upper(F.trim(F.get(F.split(x, ":"), 1))) == "HIGH", F.lit(False)).alias("high"))),
+        lambda i: F.length(i["drug"]) > 0)
+    per_line = F.transform(F.array_distinct(F.transform(items, lambda i: i["drug"])), lambda d: F.struct(
+        d.alias("drug"), F.exists(items, lambda i: (i["drug"] == d) & i["high"]).cast("int").alias("_flag")))
+    exploded = variants.select("upload_id", F.explode(per_line).alias("i")).select("upload_id", "i.drug", "i._flag")
+    g = _upload_rollup(exploded, "drug")
+    return g.select("drug", "lines", "uploads", F.col("flagged").alias("high_level_mentions"))
+
+
+DRUG_INTERACTION_MENTIONS_SQL = """
+WITH src AS (SELECT upload_id, row_number() OVER () AS line, drug_interactions FROM variant_calls
+             WHERE drug_interactions IS NOT NULL),
+items AS (
+  SELECT upload_id, line, lower(trim(split_part(x, ':', 1))) AS drug,
+         coalesce(upper(trim(split_part(x, ':', 2))) = 'HIGH', false) AS high
+  FROM (SELECT upload_id, line, unnest(regexp_split_to_array(drug_interactions, '[,;]')) AS x FROM src)),
+lines AS (SELECT upload_id, line, drug, max(CAST(high AS INTEGER)) AS flag FROM items WHERE length(drug) > 0
+          GROUP BY upload_id, line, drug)
+SELECT drug, count(*) AS lines, count(DISTINCT upload_id) AS uploads, CAST(sum(flag) AS BIGINT) AS high_level_mentions
+FROM lines GROUP BY drug
+"""

@@ -61,3 +61,11 @@ def enhanced_training_features(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     table, _ = training.enhanced_training_features(t.prescriptions, t.variant_calls, t.gene_drug_knowledge)
     return table
+
+
+def gene_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return variants.gene_hotspots(Tables(spark, folder).variant_calls)
+
+
+def drug_interaction_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return variants.drug_interaction_mentions(Tables(spark, folder).variant_calls)

@@ -69,6 +69,28 @@ def vcf_line_array(content: str | Column = "vcf_content", strict: bool = False)
     return F.filter(parsed, lambda x: x["is_data"])
 
 
+def read_vcf_files(spark, paths: str | list[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(variants, rejects)`` of VCF files on storage, one upload per file (the file stem).
+
+    Files are read line by line (``text`` source, splittable when
+    uncompressed), so a whole-genome file is spread over many tasks; the same
+    line rules apply as for VCF text held in a column. Line numbers are not
+    kept: a split line scan has no row position.
+    """
+    lines = spark.read.text(paths).select(
+        F.substring_index(F.substring_index(F.col("_metadata.file_name"), "/", -1), ".", 1).alias("upload_id"),
+        F.when(F.col("value").endswith(F.lit("\r")), F.expr("substr(value, 1, length(value) - 1)"))
+        .otherwise(F.col("value")).alias("text"))
+    parsed = lines.select("upload_id", _parse_struct(
+        F.struct(F.lit(None).cast("int").alias("line_no"), F.col("text").alias("text"),
+                 F.split(F.col("text"), "\t").alias("f")), strict).alias("l")).where(F.col("l.is_data"))
+    variants = parsed.where(F.col("l.position").isNotNull()).select(
+        "upload_id", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS])
+    rejects = parsed.where(F.col("l.position").isNull()).select(
+        "upload_id", F.col("l.text").alias("text"), F.lit("position is not an integer").alias("reason"))
+    return variants, rejects
+
+
 def accepted(lines: Column) -> Column:
     """Data lines with an integer position."""
     return F.filter(lines, lambda x: x["position"].isNotNull())

@@ -114,3 +114,21 @@ def test_gene_evidence_order_and_fallback(spark):
     assert ev[1] == ("Detected variants in genes: VKORC1, CYP2C9. These may affect Warfarin metabolism and "
                      "response.")
     assert ev[2] == "No specific genetic variants detected for Codeine. Standard dosing recommended."
+
+
+def test_vcf_files_parse_like_vcf_text(spark):
+    import os
+
+    from allelix.session import fresh_dir
+    from allelix.sources.vcf import read_vcf_files
+
+    folder = fresh_dir(spark, "test_vcf_files")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local)
+    with open(os.path.join(local, "upl-a.vcf"), "w", newline="") as fh:
+        fh.write(SAMPLE.replace("\n", "\r\n") + "1\tabc\t.\tA\tT\t1\tPASS\tGENE=X\n")
+    variants, rejects = read_vcf_files(spark, local)
+    got = sorted((r.upload_id, r.position, r.gene, r.impact) for r in variants.collect())
+    assert got == [("upl-a", 1000, "CYP2C9", "HIGH"), ("upl-a", 2000, "VKORC1", "MODERATE"),
+                   ("upl-a", 3000, "SLCO1B1", "LOW")]
+    assert rejects.count() == 1

@@ -43,6 +43,8 @@ CASES = [
     (variant_jobs.gene_interaction_stats, variants.GENE_INTERACTION_STATS_SQL),
     (variant_jobs.global_interaction_counts, variants.GLOBAL_INTERACTION_COUNTS_SQL),
     (variant_jobs.upload_interactions, variants.UPLOAD_INTERACTIONS_SQL),
+    (variant_jobs.gene_hotspots, variants.GENE_HOTSPOTS_SQL),
+    (variant_jobs.drug_interaction_mentions, variants.DRUG_INTERACTION_MENTIONS_SQL),
     (variant_jobs.encode_drug, training.ENCODE_DRUG_SQL),
     (variant_jobs.top_drug_indicators, training.TOP_DRUG_INDICATORS_SQL),
     (variant_jobs.join_upload_features, training.JOIN_UPLOAD_FEATURES_SQL),
