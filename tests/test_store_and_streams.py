@@ -42,3 +42,19 @@ def test_status_stream_restarts_match_batch(spark):
     want = sorted(tuple(r) for r in current_status(df).collect())
     assert got == want
     assert dict((r[0], (r[1], r[3])) for r in got) == {"a": ("COMPLETE", 2), "b": ("COMPLETE", 1)}
+
+
+def test_two_stores_in_one_session_keep_their_own_tables(spark):
+    a = TableStore(spark, fresh_dir(spark, "test_store_a"))
+    b = TableStore(spark, fresh_dir(spark, "test_store_b"))
+    t = dt.datetime(2025, 1, 1)
+    schema = ("variant_id string, chromosome string, position int, reference_allele string, alternate_allele string, "
+              "gene string, impact string, clinical_significance string, drug_interactions string, risk_score double, "
+              "processed_at timestamp, upload_id string")
+    rows = spark.createDataFrame([("v", "c", 1, "A", "T", None, None, None, None, 0.1, t, "u1")], schema)
+    a.insert_partitions(rows, "annotated_variants")
+    b.insert_partitions(rows.withColumn("upload_id", F.lit("u2")), "annotated_variants")
+    assert [r.upload_id for r in a.read("annotated_variants").collect()] == ["u1"]
+    assert [r.upload_id for r in b.read("annotated_variants").collect()] == ["u2"]
+    a.insert_partitions(rows.withColumn("position", F.lit(2)), "annotated_variants")
+    assert [r.position for r in a.read("annotated_variants").collect()] == [2]
