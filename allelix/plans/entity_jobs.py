@@ -7,12 +7,14 @@ job again over the same input adds no rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from allelix.operators import entities
+from allelix.operators.assessment import scored_requests
 from allelix.session import fresh_dir
 from allelix.sources.store import TableStore
-from allelix.sources.tables import Tables
+from allelix.sources.tables import Tables, spread
 
 # Key columns that identify a stored row of each entity table.
 ENTITY_KEYS = {
@@ -28,17 +30,26 @@ def _store(spark: SparkSession, store_root: str | None, purpose: str) -> TableSt
 
 
 def store_assessments(store: TableStore, requests: DataFrame) -> DataFrame:
-    """Assess ``requests`` and append runs, parsed variants, assessments and alternatives."""
-    tables = entities.assessment_entities(requests)
-    for name, df in tables.items():
-        store.append_new(df, name, ENTITY_KEYS[name])
-    return tables["runs"].select("run_id", "request_id", "user_id", "drug_name", "risk_score", "risk_level",
+    """Assess ``requests`` and append runs, parsed variants, assessments and alternatives.
+
+    The scored requests are persisted while the three run-level tables are
+    appended, so each VCF text is scored once for them (lineage recomputes a
+    lost partition). Returns the runs of this batch (lazy).
+    """
+    scored = scored_requests(requests, "basic").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = entities.assessment_entities(requests, scored)
+        for name, df in tables.items():
+            store.append_new(df, name, ENTITY_KEYS[name])
+    finally:
+        scored.unpersist()
+    return entities.assessment_entities(requests)["runs"].select("run_id", "request_id", "user_id", "drug_name", "risk_score", "risk_level",
                                  "explanation", "created_at")
 
 
 def persist_assessments(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     store = _store(spark, store_root, "persist_assessments")
-    return store_assessments(store, Tables(spark, folder).assessment_requests)
+    return store_assessments(store, spread(Tables(spark, folder).assessment_requests))
 
 
 def sync_community(spark: SparkSession, folder: str, store_root: str | None = None,
