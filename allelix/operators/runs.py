@@ -341,12 +341,6 @@ def filter_runs(runs: DataFrame, drug: str | None = None, user: str | None = Non
     return runs.where(cond).select("run_id", "user_id", "drug_name", "risk_score", "risk_level", "created_at")
 
 
-FILTER_RUNS_SQL = """
-SELECT run_id, user_id, drug_name, risk_score, risk_level, created_at
-FROM runs WHERE drug_name = 'Warfarin' AND risk_level = 'HIGH'
-"""
-
-
 # ---------------------------------------------------------------- per-run views
 
 def _alternatives_by_run(alternatives: DataFrame, fields: Iterable[str]) -> DataFrame:

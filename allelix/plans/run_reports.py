@@ -71,9 +71,9 @@ def dashboard_drug_score_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ops.dashboard_drug_score_stats(Tables(spark, folder).runs)
 
 
-def filter_runs(spark: SparkSession, folder: str, drug: str | None = "Warfarin", user: str | None = None,
-                level: str | None = "HIGH", score: float | None = None) -> DataFrame:
-    """Runs by the dashboard filters; by default Warfarin runs at level HIGH."""
+def filter_runs(spark: SparkSession, folder: str, drug: str | None = None, user: str | None = None,
+                level: str | None = None, score: float | None = None) -> DataFrame:
+    """Runs by the dashboard filters (drug, user, level, one-decimal score); none given keeps all runs."""
     return ops.filter_runs(Tables(spark, folder).runs, drug=drug, user=user, level=level, score=score)
 
 

@@ -25,7 +25,6 @@ CASES = [
     (run_reports.dashboard_drug_level_counts, runs.DASHBOARD_DRUG_LEVEL_COUNTS_SQL),
     (run_reports.dashboard_score_histogram, runs.DASHBOARD_SCORE_HISTOGRAM_SQL),
     (run_reports.dashboard_drug_score_stats, runs.DASHBOARD_DRUG_SCORE_STATS_SQL),
-    (run_reports.filter_runs, runs.FILTER_RUNS_SQL),
     (run_reports.gene_from_explanation, runs.GENE_FROM_EXPLANATION_SQL),
     (assessment_jobs.normalize_requests, assessment.NORMALIZE_REQUESTS_SQL),
     (assessment_jobs.parse_vcf_requests, vcf.PARSE_VCF_REQUESTS_SQL),

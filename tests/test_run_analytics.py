@@ -77,3 +77,43 @@ def test_approximate_queries(spark):
         assert got[d] == n if n < 100 else abs(got[d] - n) <= 0.05 * n
     q = runs.approx_score_quantiles_per_drug(r).collect()
     assert all(x.q25 <= x.q50 <= x.q75 <= x.q90 for x in q)
+
+
+def test_filter_runs_combines_filters(spark):
+    r = _runs(spark, [(1, "a", "Warfarin", "0.45", "HIGH", 1), (2, "b", "Warfarin", "0.44", "HIGH", 1),
+                      (3, "a", "Codeine", "0.45", "HIGH", 1), (4, "a", "Warfarin", "0.45", "LOW", 1)])
+    def ids(df):
+        return sorted(x.run_id for x in df.collect())
+
+    assert ids(runs.filter_runs(r)) == [1, 2, 3, 4]
+    assert ids(runs.filter_runs(r, drug="", level="HIGH")) == [1, 2, 3]
+    assert ids(runs.filter_runs(r, drug="Warfarin", level="HIGH")) == [1, 2]
+    assert ids(runs.filter_runs(r, drug="Warfarin", score=0.5)) == [1, 4]
+    assert ids(runs.filter_runs(r, user="b")) == [2]
+
+
+def test_quantiles_and_distinct_users_against_brute_force(spark, small):
+    import math
+
+    from allelix.sources.tables import Tables
+
+    r = Tables(spark, small).runs
+    finished = [x for x in r.collect() if x.risk_level is not None and x.risk_level.strip()]
+    by_drug = {}
+    for x in finished:
+        by_drug.setdefault(x.drug_name, []).append(x)
+    quants = {x.drug_name: x for x in runs.approx_score_quantiles_per_drug(r).collect()}
+    users = {x.drug_name: x for x in runs.approx_distinct_users_per_drug(r).collect()}
+    assert set(quants) == set(by_drug) == set(users)
+    for drug, rows in by_drug.items():
+        scores = sorted(float(x.risk_score) for x in rows)
+        n = len(scores)
+        tol = max(1, math.ceil(0.01 * n))
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.9, "q90")):
+            target = math.ceil(q * n)
+            v = getattr(quants[drug], name)
+            ranks = [i + 1 for i, s in enumerate(scores) if s == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol, (drug, name)
+        exact = len({x.user_id for x in rows})
+        assert users[drug].approx_users == exact if exact < 100 else abs(users[drug].approx_users - exact) <= 0.05 * exact
+        assert quants[drug].runs == n
