@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelix.functions.levels import band_confidence, confidence_band, level_from_probability, round_half_up_4
-from allelix.ml.bundle import Bundle, fit_bundle, load_bundle, save_bundle, score
+from allelix.ml.bundle import Bundle, fit_bundle, load_bundle, save_bundle, score, subset
 from allelix.ml.cv import cross_validate
 from allelix.ml.evaluation import accuracy, exact_auc
 from allelix.ml.selection import select_top_models
@@ -274,7 +274,7 @@ def train_enhanced(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     bundle.metadata = {"trained_at": _now(), "selected": chosen, "cv_auc": means, "drug_vocabulary": vocab,
                        "metrics": {k: {"test_auc": a, "test_accuracy": c} for k, (a, c) in metrics.items()},
                        "fallback_label": info.fallback_used}
-    save_bundle(spark, bundle, out_dir)
+    save_bundle(spark, subset(bundle, chosen), out_dir)
     rows = [(m, means.get(m), metrics[m][0], metrics[m][1], m in chosen) for m in ENHANCED_MEMBERS]
     rows.append(("ensemble", None, metrics["ensemble"][0], metrics["ensemble"][1], True))
     return spark.createDataFrame(rows, "model string, cv_auc double, test_auc double, test_accuracy double, "
