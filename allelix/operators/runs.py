@@ -501,3 +501,66 @@ def approx_score_quantiles_per_drug(runs: DataFrame, accuracy: int = 10000) -> D
     q = F.percentile_approx("_s", [0.25, 0.5, 0.75, 0.9], accuracy)
     g = f.groupBy("drug_name").agg(F.count(F.lit(1)).alias("runs"), q.alias("_q"))
     return g.select("drug_name", "runs", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q90"])])
+
+
+# DuckDB statements of the nested-output reports (maps and lists of structs).
+
+COMMUNITY_ANALYTICS_SQL = """
+WITH f AS (SELECT drug_name, risk_score, regexp_replace(upper(trim(risk_level)), '_RISK$', '') AS level
+           FROM runs WHERE length(trim(risk_level)) > 0),
+l AS (SELECT level, count(*) AS n FROM f GROUP BY level),
+d AS (SELECT drug_name, count(*) AS n FROM f GROUP BY drug_name)
+SELECT (SELECT count(*) FROM f) AS total_runs, coalesce((SELECT CAST(avg(risk_score) AS DOUBLE) FROM f), 0.0) AS mean_score,
+       (SELECT coalesce(map_from_entries(list(struct_pack(k := level, v := n))), MAP {}) FROM l) AS level_counts,
+       (SELECT coalesce(list(drug_name ORDER BY n DESC, drug_name), []) FROM (SELECT * FROM d ORDER BY n DESC, drug_name LIMIT 5))
+         AS top_drugs
+"""
+
+USER_ANALYTICS_SQL = """
+WITH users AS (SELECT user_id FROM runs WHERE user_id IS NOT NULL UNION SELECT user_id FROM assessment_requests
+               WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, drug_name, risk_score, created_at, regexp_replace(upper(trim(risk_level)), '_RISK$', '') AS level
+      FROM runs WHERE length(trim(risk_level)) > 0),
+t AS (SELECT user_id, count(*) AS total_runs, CAST(avg(risk_score) AS DOUBLE) AS mean_score, max(created_at) AS last_at
+      FROM f GROUP BY user_id),
+l AS (SELECT user_id, map_from_entries(list(struct_pack(k := level, v := n))) AS level_counts
+      FROM (SELECT user_id, level, count(*) AS n FROM f GROUP BY user_id, level) GROUP BY user_id),
+d AS (SELECT user_id, list(drug_name ORDER BY n DESC, drug_name) AS top_drugs FROM (
+        SELECT user_id, drug_name, n, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, drug_name) AS rk
+        FROM (SELECT user_id, drug_name, count(*) AS n FROM f GROUP BY user_id, drug_name)) WHERE rk <= 5 GROUP BY user_id)
+SELECT u.user_id, coalesce(t.total_runs, 0) AS total_runs, coalesce(t.mean_score, 0.0) AS mean_score,
+       coalesce(l.level_counts, MAP {}) AS level_counts, coalesce(d.top_drugs, []) AS top_drugs, t.last_at AS last_assessment_at
+FROM users u LEFT JOIN t USING (user_id) LEFT JOIN l USING (user_id) LEFT JOIN d USING (user_id)
+"""
+
+USER_HISTORY_SQL = """
+WITH a AS (SELECT run_id, list(struct_pack(alternative_drug := alternative_drug, confidence_score := confidence_score)
+                               ORDER BY alternative_id) AS alternatives
+           FROM (SELECT DISTINCT alternative_id, run_id, alternative_drug, confidence_score FROM run_alternatives)
+           GROUP BY run_id)
+SELECT r.user_id, CAST(row_number() OVER (PARTITION BY r.user_id ORDER BY r.created_at DESC, r.run_id DESC) AS INTEGER)
+         AS position, r.run_id, r.drug_name, r.risk_score, r.risk_level, s.confidence, r.created_at,
+       coalesce(a.alternatives, []) AS alternatives
+FROM runs r LEFT JOIN run_assessments s ON r.run_id = s.run_id LEFT JOIN a ON r.run_id = a.run_id
+"""
+
+RUN_DETAILS_SQL = """
+WITH ids AS (SELECT run_id FROM runs WHERE run_id % 7 = 0 UNION SELECT -1),
+a AS (SELECT run_id, list(struct_pack(alternative_drug := alternative_drug, reason := reason,
+                                      confidence_score := confidence_score) ORDER BY alternative_id) AS alternatives
+      FROM (SELECT DISTINCT alternative_id, run_id, alternative_drug, reason, confidence_score FROM run_alternatives)
+      GROUP BY run_id)
+SELECT r.run_id, r.user_id, r.drug_name, r.risk_score, r.risk_level, s.confidence, s.variant_count,
+       s.high_risk_variants, coalesce(a.alternatives, []) AS alternatives
+FROM runs r JOIN ids ON r.run_id = ids.run_id LEFT JOIN run_assessments s ON r.run_id = s.run_id
+     LEFT JOIN a ON r.run_id = a.run_id
+"""
+
+ATTACH_DRUG_GUIDANCE_SQL = """
+SELECT r.run_id, r.drug_name, g.drug_key IS NOT NULL AS matched,
+       coalesce(g.clinical_evidence, 'No curated evidence is on file for this drug.') AS clinical_evidence,
+       coalesce(g.recommendation, 'Follow the standard prescribing information.') AS recommendation,
+       coalesce(g.alternative_evidence, 'No curated alternative is on file for this drug.') AS alternative_evidence,
+       coalesce(g.dosage_guidance, 'Use the labelled dosing.') AS dosage_guidance
+FROM runs r LEFT JOIN drug_guidance g ON upper(r.drug_name) = g.drug_key
+"""

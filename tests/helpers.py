@@ -35,8 +35,10 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     return v
 
 
@@ -45,7 +47,7 @@ def _key(r):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_key)
+    return sorted((tuple(norm(x) for x in tuple(r)) for r in df.collect()), key=_key)
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
