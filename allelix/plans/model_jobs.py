@@ -176,7 +176,7 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
     """Boosted trees on the baseline table with early stopping and 3-fold CV; saved to ``out_dir``."""
     t, raw = _baseline_parts(spark, folder)
     rows = training.labelled(raw)
-    if rows.limit(1).count() == 0:
+    if rows.isEmpty():
         raise ValueError("empty training table")
     drugs = [r.drug_name for r in training.top_drug_indicators(t.prescriptions).orderBy("rank").collect()]
     max_vc = rows.agg(F.coalesce(F.max("variant_count"), F.lit(0))).first()[0]
@@ -208,7 +208,7 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
              *training.BASELINE_UPLOAD_FEATURES, *training.BASELINE_CONSTANTS]
     out = [("test_auc", metrics[0]), ("test_accuracy", metrics[1])] + [(f"cv_auc_{r.fold}", r.auc) for r in cv_rows]
     bundle.metadata = {"trained_at": _now(), "metrics": dict(out), "feature_names": names,
-                       "feature_importances": dict(zip(names, importances)), "top_drugs": drugs,
+                       "feature_importances": importances, "top_drugs": drugs,
                        "max_variant_count": max_vc, "fallback_label": info.fallback_used,
                        "label_threshold": info.threshold}
     save_bundle(spark, bundle, out_dir)
@@ -233,7 +233,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     bundle, _, _ = baseline_bundle(spark, folder)
     names = bundle.metadata["feature_names"]
     imp = bundle.metadata["feature_importances"]
-    rows = [(n, i + 1, float(imp[n])) for i, n in enumerate(names)]
+    rows = [(n, i + 1, float(v)) for i, (n, v) in enumerate(zip(names, imp))]
     return spark.createDataFrame(rows, "feature string, position int, importance double")
 
 
