@@ -35,3 +35,10 @@ def test_info_value_matches_rule(spark, items):
     for row in df.select("id", "info", *cols).collect():
         for k in KEYS:
             assert row[k] == expected(row["info"], k), (row["info"], k)
+
+
+def test_strict_keys_match_whole_keys_only(spark):
+    df = spark.createDataFrame([("SNPEFF_IMPACT=LOW;IMPACT=HIGH",), ("GENE=;IMPACT=HIGH",), ("XGENE=a",)], "info string")
+    got = df.select(info_value(F.col("info"), "IMPACT", strict=True).alias("impact"),
+                    info_value(F.col("info"), "GENE", strict=True).alias("gene")).collect()
+    assert [(r.impact, r.gene) for r in got] == [("HIGH", None), ("HIGH", ""), (None, None)]
