@@ -164,8 +164,8 @@ ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", p
                      ("decoded", pa.string())])
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """Encode every whole text and decode it again.
+def encode_pieces(documents: DataFrame, model_path: str, decode: bool = True) -> DataFrame:
+    """Encode every whole text and, unless ``decode`` is off, decode it again.
 
     Returns doc_id, n_tokens (begin and end included), ids, offsets (both packed little-endian
     uint32; id i stems from the source bytes ``offsets[i]`` to ``offsets[i + 1]``) and decoded.
@@ -181,8 +181,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
         def rows():
             for doc_id, text in records(batches, "doc_id", "text"):
                 ids, offsets = coder.encode(text or "")
-                decoded = coder.decode(ids)
-                yield 2 * len(ids) + len(decoded), (doc_id, len(ids) // 4, ids, offsets, decoded)
+                decoded = coder.decode(ids) if decode else None
+                yield 2 * len(ids) + len(decoded or ""), (doc_id, len(ids) // 4, ids, offsets, decoded)
 
         yield from gathered(rows(), ENCODED)
 

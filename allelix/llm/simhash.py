@@ -141,3 +141,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     named = rooted.select("print", "root").join(least, "root").select("print", "component_id")
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of ``documents`` that are the first of their group of near duplicates."""
+    others = near_duplicates(documents, shingle, distance).filter("doc_id <> component_id").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)

@@ -10,7 +10,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import SparkSession
 
 from allelix.session import fresh_dir
@@ -59,15 +58,6 @@ class Remembered(dict):
         return value
 
 
-def word_hashes() -> Remembered:
-    """Word (bytes) to its 64-bit hash."""
-    return Remembered(xxhash.xxh64_intdigest)
-
-
-def hashed(words: list[bytes], memory: Remembered) -> np.ndarray:
-    return np.fromiter(map(memory.__getitem__, words), np.uint64, len(words))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -75,6 +65,68 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: A value for each byte; words add up their bytes' values times a power of STEP for the place.
+BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+GAP = np.isin(np.arange(256), [32, *range(9, 14)])
+BLOCK = 1 << 20
+POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of STEP and of its inverse."""
+    if n > len(POWERS[0]):
+        for k, base in enumerate((STEP, BACK)):
+            x = np.full(n + n // 4, base)
+            x[0] = 1
+            POWERS[k] = np.cumprod(x)
+    return POWERS[0][:n], POWERS[1][:n]
+
+
+def _blocks(data: bytes):
+    """(offset, piece) of ``data``, cut before a gap between words wherever it is long."""
+    at = 0
+    while at < len(data):
+        end = at + BLOCK
+        while end < len(data) and not GAP[data[end]]:
+            end += 1
+        yield at, data[at:end]
+        at = end
+
+
+def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each of its words."""
+    places, values = [], []
+    for offset, piece in _blocks(b"\n".join(texts)):
+        codes = np.frombuffer(piece, np.uint8)
+        inside = np.concatenate([[False], ~GAP[codes], [False]])
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, end = edges[::2], edges[1::2]
+        power, back = powers(len(codes) + 1)
+        sums = np.append(np.uint64(0), np.cumsum(BYTES[codes] * power[:-1]))
+        values.append(mix((sums[end] - sums[start]) * back[start]))
+        places.append(start + offset)
+    if not values:
+        return [np.empty(0, np.uint64) for _ in texts]
+    borders = np.cumsum([len(t) + 1 for t in texts])[:-1]
+    return np.split(np.concatenate(values), np.searchsorted(np.concatenate(places), borders))
+
+
+def packs(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 1 << 18) -> Iterator[list[tuple]]:
+    """Rows in lists whose second column (a text; null counts as empty) has about ``size`` bytes, as UTF-8."""
+    pack, held = [], 0
+    for one, text, *rest in records(batches, *columns):
+        data = (text or "").encode()
+        pack.append((one, data, *rest))
+        held += len(data) + 16
+        if held >= size:
+            yield pack
+            pack, held = [], 0
+    if pack:
+        yield pack
+
+
 def windows(values: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every ``size`` neighbouring values, in order."""
     n = len(values) - size + 1
@@ -82,7 +134,7 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     out = np.zeros(n, np.uint64)
     for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + values[k:k + n]
+        out = out * STEP + values[k:k + n]
     return mix(out)
 
 

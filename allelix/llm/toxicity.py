@@ -95,6 +95,28 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int =
     return fit(bags, np.array(marks))
 
 
+class Judge:
+    """Scores texts with a fitted model; holds only the weights that are not zero."""
+
+    def __init__(self, model: tuple[np.ndarray, float]):
+        weights, self.bias = model
+        self.used = np.flatnonzero(weights)
+        self.values = weights[self.used].astype(np.float32)
+
+    def ready(self) -> Judge:
+        table = np.zeros(BUCKETS)
+        table[self.used] = self.values
+        self.weight = Remembered(lambda word: float(table[bucket(word)]))
+        return self
+
+    def score(self, text: str) -> tuple[float, list[tuple[int, int, list[bytes]]], np.ndarray]:
+        """Probability that the text is toxic, its sentences, and the probability of each."""
+        parts = sentences(text)
+        z = np.array([sum(map(self.weight.__getitem__, set(words))) for _, _, words in parts])
+        p = 1 / (1 + np.exp(-np.clip(self.bias + z, -30, 30)))
+        return float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())), parts, p
+
+
 def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], threshold: float = 0.3,
                    offending: float = 0.5) -> DataFrame:
     """Score every whole text and name the sentences that make it toxic.
@@ -103,23 +125,16 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], thresh
     sentences that score ``offending`` or more. A null, empty or wordless text scores 0. Repeated
     rows are each scored; further columns are ignored.
     """
-    weights, bias = model
-    used = np.flatnonzero(weights).astype(np.uint32)
-    packed = used.tobytes(), weights[used].astype(np.float32).tobytes()
+    judge = Judge(model)
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("predicted", pa.int32()),
                         ("offending", pa.list_(pa.string()))])
 
     def scored(batches):
-        table = np.zeros(BUCKETS)
-        table[np.frombuffer(packed[0], np.uint32)] = np.frombuffer(packed[1], np.float32)
-        weight = Remembered(lambda word: float(table[bucket(word)]))
+        judge.ready()
 
         def rows():
             for doc_id, text in records(batches, "doc_id", "text"):
-                parts = sentences(text or "")
-                z = np.array([sum(map(weight.__getitem__, set(words))) for _, _, words in parts])
-                p = 1 / (1 + np.exp(-np.clip(bias + z, -30, 30)))
-                score = float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum()))
+                score, parts, p = judge.score(text or "")
                 bad = np.flatnonzero(p >= offending)
                 raw = text.encode() if len(bad) else b""
                 named = [raw[parts[k][0]:parts[k][1]].decode().strip() for k in bad]
@@ -129,3 +144,16 @@ def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, float], thresh
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         scored, "doc_id long, score double, predicted int, offending array<string>")
+
+
+def harmless(documents: DataFrame, model: tuple[np.ndarray, float], threshold: float = 0.3) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores below ``threshold``."""
+    judge = Judge(model)
+
+    def kept(batches):
+        judge.ready()
+        for batch in batches:
+            keep = [judge.score(text or "")[0] < threshold for (text,) in records([batch], "text")]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return documents.mapInArrow(kept, documents.schema)
