@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from allelix.llm.text import STEP, mix, packs, powers, word_hashes
+from allelix.llm.text import STEP, Scratch, mix, packs, powers, word_hashes
 
 ROUNDS = 2
 FAR = np.int64(1 << 40)
@@ -120,22 +120,37 @@ def _hashes_of(documents: DataFrame, window: int, what: str, schema: str) -> Dat
     return documents.mapInArrow(parsed, schema)
 
 
-def _repeats(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, hash): the anchors and windows of a document that a document with a smaller id has too."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    anchors = _hashes_of(texts, window, "zones", "doc_id long, first long, second long")
+def _shared_anchors(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """(doc_id, first, settled): anchors of a document that another has too.
+
+    Settled ones also have the same words around them everywhere, and an owner with a smaller id.
+    """
+    anchors = scratch.keep("anchors", _hashes_of(texts, window, "zones", "doc_id long, first long, second long"))
     shared = anchors.groupBy("first").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
         (F.min("second") == F.max("second")).alias("settled")).filter("least < most").drop("most")
-    found = anchors.select("doc_id", "first").join(shared, "first").filter("not settled or doc_id > least") \
-        .select("doc_id", "first", "settled").checkpoint()
-    # where the windows around an anchor are not all the same, they are compared one by one
+    return scratch.keep("shared", anchors.select("doc_id", "first").join(shared, "first")
+                        .filter("not settled or doc_id > least").select("doc_id", "first", "settled"))
+
+
+def _repeated_windows(texts: DataFrame, found: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """(doc_id, first): where the words around an anchor differ, the windows that an earlier document has too."""
     wanted = found.filter("not settled").groupBy("doc_id").agg(F.collect_set("first").alias("anchors"))
-    windows = _hashes_of(texts.join(wanted, "doc_id"), window, "windows", "doc_id long, first long").checkpoint()
+    windows = scratch.keep("windows", _hashes_of(texts.join(wanted, "doc_id"), window, "windows", "doc_id long, first long"))
     firsts = windows.groupBy("first").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")) \
         .filter("least < most").drop("most")
-    return found.filter("settled").select("doc_id", "first").unionByName(
-        windows.join(firsts, "first").filter("doc_id > least").select("doc_id", "first"))
+    return scratch.keep("repeated", windows.join(firsts, "first").filter("doc_id > least").select("doc_id", "first"))
+
+
+def _repeats(documents: DataFrame, window: int) -> DataFrame:
+    """(doc_id, first): the anchors and windows of a document that a document with a smaller id has too."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    scratch = Scratch(documents.sparkSession, "repeats")
+    found = _shared_anchors(texts, window, scratch)
+    scratch.drop("anchors")
+    repeated = _repeated_windows(texts, found, window, scratch)
+    scratch.drop("windows")
+    return found.filter("settled").select("doc_id", "first").unionByName(repeated)
 
 
 def without_repeats(documents: DataFrame, window: int = 13) -> DataFrame:

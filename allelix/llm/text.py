@@ -6,11 +6,12 @@ which is exactly how ``bytes.split`` cuts UTF-8 text.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from allelix.session import fresh_dir
 
@@ -138,8 +139,28 @@ def windows(values: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def stored(spark: SparkSession, df, purpose: str):
+def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back, so that later steps start from files."""
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch(spark, purpose).keep("table", df)
+
+
+class Scratch:
+    """Tables that one job writes below the shared checkpoint folder and drops when it is done with them."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder = spark, fresh_dir(spark, purpose)
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Delete tables written by ``keep``, and let Spark delete the shuffle files of steps that nothing refers to."""
+        context = self.spark.sparkContext
+        for name in names:
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        gc.collect()
+        context._jvm.System.gc()
