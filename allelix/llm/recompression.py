@@ -120,16 +120,22 @@ def _hashes_of(documents: DataFrame, window: int, what: str, schema: str) -> Dat
     return documents.mapInArrow(parsed, schema)
 
 
+def _owners(found: DataFrame, *more) -> DataFrame:
+    """The least document that has each hash, for hashes that several have."""
+    return found.groupBy("first").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), *more) \
+        .filter("least < most").drop("most")
+
+
 def _shared_anchors(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """(doc_id, first, settled): anchors of a document that another has too.
 
-    Settled ones also have the same words around them everywhere, and an owner with a smaller id.
+    Settled ones also have the same words around them everywhere, and an owner with a smaller id. Owners
+    are stored before the join, so that it can split the rows of an anchor that very many documents have.
     """
     anchors = scratch.keep("anchors", _hashes_of(texts, window, "zones", "doc_id long, first long, second long"))
-    shared = anchors.groupBy("first").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-        (F.min("second") == F.max("second")).alias("settled")).filter("least < most").drop("most")
-    return scratch.keep("shared", anchors.select("doc_id", "first").join(shared, "first")
+    owners = scratch.keep("owners", _owners(anchors, (F.min("second") == F.max("second")).alias("settled")))
+    scratch.drop()
+    return scratch.keep("shared", anchors.select("doc_id", "first").join(owners, "first")
                         .filter("not settled or doc_id > least").select("doc_id", "first", "settled"))
 
 
@@ -137,9 +143,8 @@ def _repeated_windows(texts: DataFrame, found: DataFrame, window: int, scratch:
     """(doc_id, first): where the words around an anchor differ, the windows that an earlier document has too."""
     wanted = found.filter("not settled").groupBy("doc_id").agg(F.collect_set("first").alias("anchors"))
     windows = scratch.keep("windows", _hashes_of(texts.join(wanted, "doc_id"), window, "windows", "doc_id long, first long"))
-    firsts = windows.groupBy("first").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")) \
-        .filter("least < most").drop("most")
-    return scratch.keep("repeated", windows.join(firsts, "first").filter("doc_id > least").select("doc_id", "first"))
+    owners = scratch.keep("firsts", _owners(windows))
+    return scratch.keep("repeated", windows.join(owners, "first").filter("doc_id > least").select("doc_id", "first"))
 
 
 def _repeats(documents: DataFrame, window: int) -> DataFrame:
@@ -147,9 +152,9 @@ def _repeats(documents: DataFrame, window: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     scratch = Scratch(documents.sparkSession, "repeats")
     found = _shared_anchors(texts, window, scratch)
-    scratch.drop("anchors")
+    scratch.drop("anchors", "owners")
     repeated = _repeated_windows(texts, found, window, scratch)
-    scratch.drop("windows")
+    scratch.drop("windows", "firsts")
     return found.filter("settled").select("doc_id", "first").unionByName(repeated)
 
 
