@@ -64,26 +64,26 @@ def as_text(marks: str) -> Column:
 
 
 def with_next(texts: DataFrame) -> DataFrame:
-    """Add text and marks of the next document by doc_id (after the last, the first) as next_text and next_marks.
+    """Add each text's marks, and text and marks of the next document by doc_id (after the last, the first).
 
     Documents are ordered inside groups of neighbouring ids. The last of a group takes the first of
     the next occupied group, found in a table with one row per group that is ordered in the same way.
     """
     order = Window.partitionBy("near").orderBy("doc_id", "text")
     rows = texts.withColumn("near", F.shiftright("doc_id", NEIGHBOURS))
-    led = rows.select("*", F.lead("text").over(order).alias("next_text"), F.lead("marks").over(order).alias("next_marks"),
-                      F.row_number().over(order).alias("place"))
+    firsts = with_marks(rows.withColumn("place", F.row_number().over(order)).filter("place = 1").select("near", "text"), "text", "marks")
+    led = with_marks(rows, "text", "marks").select("*", F.lead("text").over(order).alias("next_text"),
+                                                   F.lead("marks").over(order).alias("next_marks"))
     groups = texts.select(F.shiftright("doc_id", NEIGHBOURS).alias("near")).distinct().withColumn("far", F.shiftright("near", 12))
     tops = groups.groupBy("far").agg(F.min("near").alias("least"))
     after = F.lead("least").over(Window.orderBy("far"))
     tops = tops.select("far", F.coalesce(after, F.min("least").over(Window.partitionBy())).alias("beyond"))
     following = groups.withColumn("follower", F.lead("near").over(Window.partitionBy("far").orderBy("near"))).join(tops, "far") \
         .select("near", F.coalesce("follower", "beyond").alias("follower"))
-    firsts = led.filter("place = 1").select(F.col("near").alias("follower"), F.col("text").alias("next_text"),
-                                            F.col("marks").alias("next_marks"))
-    lasts = led.filter("next_text is null").drop("next_text", "next_marks").join(following, "near").join(firsts, "follower")
-    columns = ["doc_id", "text", "marks", "next_text", "next_marks"]
-    return led.filter("next_text is not null").select(columns).unionByName(lasts.select(columns))
+    beyond = following.join(firsts.withColumnRenamed("near", "follower"), "follower") \
+        .select("near", F.col("text").alias("far_text"), F.col("marks").alias("far_marks"), F.lit(True).alias("last"))
+    return led.withColumn("last", F.col("next_text").isNull()).join(beyond, ["near", "last"], "left").select(
+        "doc_id", "text", "marks", F.coalesce("next_text", "far_text").alias("next_text"), F.coalesce("next_marks", "far_marks").alias("next_marks"))
 
 
 def edit_fingerprints(documents: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def edit_fingerprints(documents: DataFrame) -> DataFrame:
     out; rows that repeat a doc_id follow each other in the order of their texts.
     """
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_marks(texts, "text", "marks")).withColumn("n_chars", F.length("text").cast("long"))
+    rows = with_next(texts).withColumn("n_chars", F.length("text").cast("long"))
     cut = F.floor(F.col("n_chars") / 4).cast("int")
     edited = rows.withColumn("edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - cut).cast("int")),
                                                 F.substring("next_text", F.lit(1), cut)))
