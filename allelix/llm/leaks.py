@@ -61,7 +61,7 @@ class Items:
         for length, members in lengths.items():
             prints = np.concatenate([simhash(bit_sums(self.shingles[k]), np.zeros(1, int), length - shingle + 1) for k in members])
             order = [np.argsort(self.block(prints, b), kind="stable") for b in range(radius + 1)]
-            self.lengths[length] = np.array(members), prints, order
+            self.lengths[length] = np.array(members), prints, order, np.unique(np.concatenate([self.shingles[k] for k in members]))
 
     def block(self, prints: np.ndarray, b: int) -> np.ndarray:
         shift, mask = self.blocks[b]
@@ -69,7 +69,7 @@ class Items:
 
     def near(self, length: int, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """(item, indices of the prints within the radius of its own)."""
-        members, own, order = self.lengths[length]
+        members, own, order, _ = self.lengths[length]
         pairs = []
         for b in range(self.radius + 1):
             values, wanted = self.block(own[order[b]], b), self.block(prints, b)
@@ -89,9 +89,9 @@ class Items:
         if not len(hits):
             return
         sums = bit_sums(shingles)
-        for length in self.lengths:
+        for length, (_, _, _, known) in self.lengths.items():
             count = length - self.shingle + 1
-            starts = np.unique((hits[:, None] - np.arange(count)).ravel())
+            starts = np.unique((hits[np.isin(shingles[hits], known)][:, None] - np.arange(count)).ravel())
             starts = starts[(starts >= 0) & (starts + count <= len(shingles))]
             if not len(starts):
                 continue
@@ -114,6 +114,7 @@ def _compared(documents: DataFrame, texts: list[tuple[int, str]], shingle: int,
                 words = word_hashes([text.translate(LOWER) for _, text in pack])
                 runs = windows(np.concatenate(words), shingle)
                 hit = np.flatnonzero(items.maybe[runs & np.uint64(len(items.maybe) - 1)])
+                hit = hit[np.isin(runs[hit], items.known)]
                 ends = np.cumsum([len(w) for w in words])
                 for k in np.unique(np.searchsorted(ends, hit, "right")).tolist():
                     for item, score, place, length in items.found(windows(words[k], shingle), similarity):
