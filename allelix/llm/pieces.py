@@ -23,7 +23,8 @@ from allelix.llm.text import Remembered, gathered, records
 
 MARK = "▁"
 STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-NORMAL, CONTROL, USER_DEFINED, BYTE = 1, 3, 4, 6
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+SHORT, NEVER = 48, float("-inf")
 
 
 class CharacterMap:
@@ -132,8 +133,24 @@ class PieceCoder:
                 widths += [0] * (len(raw) - 1) + [1]
         return np.array(ids, "<u4").tobytes(), np.array(widths, "<u4").tobytes()
 
+    def _merged_short(self, text: str) -> list[str]:
+        """The same for a few characters, without a queue: keeps the score of every neighbouring pair."""
+        score, parts = self.scores.get, list(text)
+        pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > NEVER:
+            at = pairs.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], NEVER)
+        return parts
+
     def merged(self, text: str) -> list[str]:
         """Join neighbours into pieces, best score first and leftmost among equals."""
+        if len(text) <= SHORT:
+            return self._merged_short(text)
         parts: list[str] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         queue: list[tuple[float, int, str]] = []
