@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelix.functions.levels import band_confidence, confidence_band, level_from_probability, round_half_up_4
+from allelix.ml.members import rounds_to_keep
 from allelix.ml.bundle import Bundle, fit_bundle, load_bundle, save_bundle, score, subset
 from allelix.ml.cv import cross_validate
 from allelix.ml.evaluation import accuracy, exact_auc
@@ -190,12 +192,21 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
     features = training.baseline_feature_order(len(drugs))
     try:
         train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-        bundle = fit_bundle(train, features, ["boosted"], "target", prepare=[featurizer],
-                            validation_col="is_validation")
+        fitting, validation = train.where(~F.col("is_validation")), train.where("is_validation")
+
+        def fit(rounds):
+            return fit_bundle(fitting, features, ["boosted"], "target", prepare=[featurizer], sampling=True, rounds=rounds)
+
+        bundle = fit(100)
+        *base, trees = bundle.model.stages
+        checked = PipelineModel(stages=base).transform(validation).withColumn("label", F.col("target").cast("double"))
+        kept = rounds_to_keep(trees.evaluateEachIteration(checked)) if not validation.isEmpty() else 100
+        if kept < 100:
+            bundle = fit(kept)
         metrics = _test_metrics(score(bundle, test), "target", {"boosted": "p_boosted"})["boosted"]
 
         def fit50(part, member):
-            return fit_bundle(part, features, [member], "target", prepare=[featurizer], rounds=50)
+            return fit_bundle(part, features, [member], "target", prepare=[featurizer], sampling=True, rounds=50)
 
         cv = cross_validate(train.drop("split", "is_validation"), features, ["boosted"], k=3, seed=42,
                             label="target", key="row_key", threads=3, fit_member=fit50)
