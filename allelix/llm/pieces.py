@@ -72,7 +72,7 @@ class PieceCoder:
         self.crossing = any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids)
         self.map = CharacterMap(self.spec.precompiled_charsmap) if self.spec.precompiled_charsmap else None
         self.library = SentencePieceProcessor(model_proto=model)
-        self.stretches = Remembered(self._packed)
+        self.stretches = Remembered(self._packed, 800_000)
 
     def normalized(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its characters (and its end) the byte it came from."""
@@ -131,7 +131,7 @@ class PieceCoder:
                 raw = piece.encode()
                 ids += [self.bytes[b] for b in raw]
                 widths += [0] * (len(raw) - 1) + [1]
-        return np.array(ids, "<u4").tobytes(), np.array(widths, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids), struct.pack(f"<{len(widths)}I", *widths)
 
     def _merged_short(self, text: str) -> list[str]:
         """The same for a few characters, without a queue: keeps the score of every neighbouring pair."""
