@@ -2,9 +2,9 @@
 
 Text is normalised by the longest prefixes that the model's compiled character map
 knows; each normalised character remembers where it came from, so every piece can be
-projected back to the bytes of the original text. Merges never cross from a character
-to a following word mark (no piece of the vocabulary does), so each stretch between such
-borders is merged once and remembered.
+projected back to the bytes of the original text. Merges never cross a border that no
+piece of the vocabulary crosses, such as that between a word and the comma behind it, so
+each stretch between such borders is merged once and remembered.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import heapq
 import re
 import struct
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,12 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from allelix.llm.text import Remembered, gathered, records
 
 MARK = "▁"
-STRETCH = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+LATIN = "A-Za-zÀ-ɏ"
+#: (border that no piece may cross, stretches between such borders), finest first.
+CUTS = [(re.compile(border), re.compile(stretch, re.S)) for border, stretch in (
+    (f"[^{MARK}]{MARK}|[{LATIN}][^{LATIN}{MARK}]|[^{LATIN}{MARK}][{LATIN}]", f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+"),
+    (f"[^{MARK}]{MARK}", f"{MARK}+[^{MARK}]*|[^{MARK}]+"),
+    (r"(?!)", ".+"))]
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 SHORT, NEVER = 48, float("-inf")
 
@@ -57,7 +63,7 @@ class CharacterMap:
 
 
 class PieceCoder:
-    """Encodes and decodes with one byte-pair model; built once in each Python worker."""
+    """Encodes and decodes with one byte-pair model."""
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
@@ -69,7 +75,7 @@ class PieceCoder:
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
         self.bytes = [i for i, p in enumerate(proto.pieces) if p.type == BYTE] if trainer.byte_fallback else []
         self.unknown, self.begin, self.end = trainer.unk_id, trainer.bos_id, trainer.eos_id
-        self.crossing = any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids)
+        self.stretch = next(stretch for border, stretch in CUTS if not any(map(border.search, self.ids)))
         self.map = CharacterMap(self.spec.precompiled_charsmap) if self.spec.precompiled_charsmap else None
         self.library = SentencePieceProcessor(model_proto=model)
         self.stretches = Remembered(self._packed, 800_000)
@@ -112,7 +118,7 @@ class PieceCoder:
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids with begin and end, and each id's first source byte and the end of the last, both as packed uint32."""
         norm, source = self.normalized(text)
-        parts = [self.stretches[s] for s in (STRETCH.findall(norm) if not self.crossing else [norm] if norm else [])]
+        parts = [self.stretches[s] for s in self.stretch.findall(norm)]
         widths = np.frombuffer(b"".join([p[1] for p in parts]), "<u4")
         borders = source[np.concatenate([[0, 0], np.cumsum(widths), [len(norm)]]).astype(np.int64)]
         ids = struct.pack("<I", self.begin) + b"".join([p[0] for p in parts]) + struct.pack("<I", self.end)
@@ -177,6 +183,12 @@ class PieceCoder:
         return [p for p in parts if p]
 
 
+@lru_cache(maxsize=1)
+def shared_coder(model: bytes) -> PieceCoder:
+    """The coder of a Python worker; later tasks of the worker find its stretches remembered."""
+    return PieceCoder(model)
+
+
 ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("offsets", pa.binary()),
                      ("decoded", pa.string())])
 
@@ -193,7 +205,7 @@ def encode_pieces(documents: DataFrame, model_path: str, decode: bool = True) ->
         model = file.read()
 
     def encoded(batches):
-        coder = PieceCoder(model)
+        coder = shared_coder(model)
 
         def rows():
             for doc_id, text in records(batches, "doc_id", "text"):

@@ -132,6 +132,17 @@ def test_pieces_match_the_library(coder):
         assert np.frombuffer(offsets, "<u4")[-1] == len(text.encode())
 
 
+def test_pieces_of_documents(spark, coder):
+    """Made-up texts whose words touch signs, breaks and other scripts, where stretches are cut."""
+    frame = documents(spark, ["Word.\nNext,word  (x)y_z 3a ×é÷", "ñandú¿qué?\tпривет!мир", "a\n\n\nb" * 300])
+    texts = {r.doc_id: r.text or "" for r in frame.collect()}
+    rows = pieces.encode_pieces(frame, queries.piece_model()).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = coder.library.encode(texts[r.doc_id], add_bos=True, add_eos=True)
+        assert (np.frombuffer(r.ids, "<u4").tolist(), r.n_tokens, r.decoded) == (ids, len(ids), coder.library.decode(ids))
+
+
 def test_character_map(coder):
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True,
                                                     remove_extra_whitespaces=True)
