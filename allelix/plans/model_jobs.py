@@ -205,11 +205,8 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
             bundle = fit(kept)
         metrics = _test_metrics(score(bundle, test), "target", {"boosted": "p_boosted"})["boosted"]
 
-        def fit50(part, member):
-            return fit_bundle(part, features, [member], "target", prepare=[featurizer], sampling=True, rounds=50)
-
         cv = cross_validate(train.drop("split", "is_validation"), features, ["boosted"], k=3, seed=42,
-                            label="target", key="row_key", threads=3, fit_member=fit50)
+                            label="target", key="row_key", folds_at_once=3, prepare=[featurizer], sampling=True, rounds=50)
         cv_rows = sorted(cv.collect(), key=lambda r: r.fold)
     finally:
         split.unpersist()
