@@ -14,7 +14,7 @@ from allelix.operators import entities
 from allelix.operators.assessment import scored_requests
 from allelix.session import fresh_dir
 from allelix.sources.store import TableStore
-from allelix.sources.tables import Tables, spread
+from allelix.sources.tables import Tables, read_table, spread
 
 # Key columns that identify a stored row of each entity table.
 ENTITY_KEYS = {
@@ -52,19 +52,40 @@ def persist_assessments(spark: SparkSession, folder: str, store_root: str | None
     return store_assessments(store, spread(Tables(spark, folder).assessment_requests))
 
 
-def sync_community(spark: SparkSession, folder: str, store_root: str | None = None,
-                   variants: DataFrame | None = None) -> DataFrame:
-    """Append community runs and alternatives (and variants, when given); returns the community runs."""
-    t = Tables(spark, folder)
-    store = _store(spark, store_root, "sync_community")
-    community = entities.community_runs(t.runs, t.run_assessments)
+def publish_runs(store: TableStore, runs: DataFrame, assessments: DataFrame, alternatives: DataFrame) -> DataFrame:
+    """Bring the community runs and alternatives up to date; returns the community runs.
+
+    Alternatives and assessments may arrive after their run was published: alternatives are told
+    apart by their own id, and a run whose published row differs by now is published anew. A job
+    that stops halfway is made good by the next one.
+    """
+    community = entities.community_runs(runs, assessments)
+    stored = store.read("community_runs")
+    outdated = stored.join(community.select("run_id"), "run_id", "left_semi").exceptAll(
+        store.conformed(community, "community_runs")).select("run_id").distinct()
+    if not outdated.isEmpty():
+        store.purge("community_runs", outdated)
     store.append_new(community, "community_runs", ["run_id"])
-    store.append_new(t.run_alternatives, "community_alternatives", ["run_id"])
-    if variants is not None:
-        store.append_new(variants, "community_variants", ["run_id", "line_no"])
+    store.append_new(alternatives, "community_alternatives", ["run_id", "alternative_id"])
     return community
 
 
+def sync_community(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return publish_runs(_store(spark, store_root, "sync_community"), t.runs, t.run_assessments, t.run_alternatives)
+
+
+def publish_variants(store: TableStore, runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Append stored variant lines that are not published yet; returns the community table."""
+    store.append_new(entities.community_variants(runs, lines), "community_variants", ["run_variant_id"])
+    return store.read("community_variants")
+
+
+def community_variants_sync(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, store_root, "community_variants")
+    return publish_variants(store, Tables(spark, folder).runs, read_table(spark, folder, "runs_variants"))
+
+
 def publish_community_facts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     store = _store(spark, store_root, "community_facts")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from allelix.operators import assessment, entities, runs, serving, training, uploads, variants
-from allelix.plans import assessment_jobs, run_reports, serving_jobs, upload_jobs, variant_jobs
+from allelix.plans import assessment_jobs, entity_jobs, run_reports, serving_jobs, upload_jobs, variant_jobs
 from allelix.sources import vcf
 from allelix.sources.tables import Tables
 from tests.helpers import assert_same, duck
@@ -57,6 +57,7 @@ CASES = [
     (serving_jobs.soft_vote, serving.SOFT_VOTE_SQL),
     (serving_jobs.evaluate_models, serving.EVALUATE_MODELS_SQL),
     (serving_jobs.classification_report, serving.CLASSIFICATION_REPORT_SQL),
+    (entity_jobs.community_variants_sync, entities.COMMUNITY_VARIANTS_SQL),
     (upload_jobs.discover_uploads, uploads.DISCOVER_UPLOADS_SQL),
     (upload_jobs.upload_current_status, uploads.UPLOAD_CURRENT_STATUS_SQL),
 ]

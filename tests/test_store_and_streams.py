@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from allelix.operators.uploads import current_status
+from allelix.plans import entity_jobs
+from allelix.plans.variant_etl import run_etl
 from allelix.session import fresh_dir
 from allelix.sources.store import TableStore
 from allelix.streaming import jobs
@@ -58,3 +60,56 @@ def test_two_stores_in_one_session_keep_their_own_tables(spark):
     assert [r.upload_id for r in b.read("annotated_variants").collect()] == ["u2"]
     a.insert_partitions(rows.withColumn("position", F.lit(2)), "annotated_variants")
     assert [r.position for r in a.read("annotated_variants").collect()] == [2]
+
+
+def test_rerun_of_an_upload_leaves_nothing_old(spark):
+    """Made-up lines: the second file of ``a`` has no interactions, that of ``b`` only a malformed line."""
+    work = fresh_dir(spark, "test_rerun")
+
+    def land(wave, upload, *lines):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{work}/{wave}/{upload}")
+        # Spark names the files itself, so the upload's name is given by a rename in the test's own folder
+        hadoop, context = spark._jvm.org.apache.hadoop.fs, spark.sparkContext
+        folder = hadoop.Path(f"{work}/{wave}/{upload}")
+        files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+        part = files.globStatus(hadoop.Path(f"{work}/{wave}/{upload}/part-*"))[0].getPath()
+        assert files.rename(part, hadoop.Path(f"{work}/{wave}/{upload}.tsv"))
+
+    line = "chr1\t{}\tA\tT\tCYP2D6\tHIGH\t\t{}"
+    land(1, "a", line.format(1, "codeine"))
+    land(1, "b", line.format(2, "codeine"))
+    land(1, "c", line.format(3, "codeine"))
+    land(2, "a", line.format(4, ""))
+    land(2, "b", line.format("x", "codeine"))
+    for wave in (1, 2, 2):
+        run_etl(spark, f"{work}/{wave}/*.tsv", f"{work}/staging", f"{work}/warehouse")
+    for root in ("staging", "warehouse"):
+        store = TableStore(spark, f"{work}/{root}")
+        assert sorted((r.upload_id, r.position) for r in store.read("annotated_variants").collect()) == [("a", 4), ("c", 3)]
+        assert [r.upload_id for r in store.read("variant_alternatives").collect()] == ["c"]
+    for wave in (1, 2):
+        jobs.ingest_stream(spark, f"{work}/[1-{wave}]/*.tsv", f"{work}/streamed", f"{work}/checkpoint")
+    assert sorted(tuple(r) for r in jobs.ingest_result(spark, f"{work}/streamed").collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 1)]
+
+
+def test_late_rows_reach_the_community_tables(spark):
+    store, t = TableStore(spark, fresh_dir(spark, "test_community")), dt.datetime(2025, 1, 1)
+    runs = spark.createDataFrame([(i, "u", "d", Decimal("0.5"), "LOW", None, t, None) for i in (1, 2)], RUN_SCHEMA)
+    assessed = spark.createDataFrame([(1, 3, 1, "e", "r"), (2, 5, 2, "e", "r")], "run_id long, variant_count int, "
+                                     "high_risk_variants int, clinical_evidence string, recommendations string")
+    others = spark.createDataFrame([(10, 1), (11, 1), (None, 2)], "alternative_id long, run_id long")
+    for name in ("alternative_drug", "reason", "confidence_score", "clinical_evidence", "dosage_recommendation",
+                 "monitoring_requirements", "created_at"):
+        others = others.withColumn(name, F.lit(None))
+    entity_jobs.publish_runs(store, runs, assessed.where("run_id = 1"), others.where("alternative_id = 10"))
+    for _ in range(2):
+        entity_jobs.publish_runs(store, runs, assessed, others)
+    assert sorted((r.run_id, r.variant_count) for r in store.read("community_runs").collect()) == [(1, 3), (2, 5)]
+    assert store.read("community_alternatives").count() == 3
+    lines = spark.createDataFrame([(1, 1, "A", None), (1, 1, "A", None), (2, 1, "A", "G"), (3, 9, "A", "G")],
+                                  "run_variant_id long, run_id long, chromosome string, gene string")
+    for name in ("position", "reference_allele", "alternate_allele", "impact", "clinical_significance", "drug_interactions"):
+        lines = lines.withColumn(name, F.lit(None))
+    entity_jobs.publish_variants(store, runs, lines.where("run_variant_id = 1"))
+    got = entity_jobs.publish_variants(store, runs, lines).collect()
+    assert sorted((r.run_variant_id, r.gene) for r in got) == [(1, ""), (2, "G")]
