@@ -49,17 +49,16 @@ def is_valid_request() -> Column:
     return _non_empty("drug_name") & has_content("vcf_content")
 
 
-def normalize_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: filled user id, validity and rejection reason."""
+def _normalized() -> list[Column]:
     reason = (F.when(~_non_empty("drug_name"), "missing drug")
               .when(~has_content("vcf_content"), "missing content"))
-    return requests.select(
-        "request_id",
-        F.coalesce(F.col("user_id"), anonymous_id()).alias("user_id"),
-        "drug_name",
-        is_valid_request().alias("valid"),
-        reason.alias("reason"),
-        "created_at")
+    return [F.col("request_id"), F.coalesce(F.col("user_id"), anonymous_id()).alias("user_id"), F.col("drug_name"),
+            is_valid_request().alias("valid"), reason.alias("reason"), F.col("created_at")]
+
+
+def normalize_requests(requests: DataFrame) -> DataFrame:
+    """One row per request: filled user id, validity and rejection reason."""
+    return requests.select(*_normalized())
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -68,9 +67,8 @@ def valid_requests(requests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- relevance
 
-def relevant_line_array(drug: str = "drug_name", drug_genes: dict[str, list[str]] | None = None,
-                        strict: bool = False) -> Column:
-    """Accepted VCF lines of the row that bear on its drug.
+def relevant_lines(lines: Column, drug: str = "drug_name", drug_genes: dict[str, list[str]] | None = None) -> Column:
+    """Those of the row's accepted VCF ``lines`` that bear on its drug.
 
     A line is relevant when its gene contains one of the drug's genes or its
     interactions contain the drug name, both ignoring case. The drug is looked
@@ -84,7 +82,7 @@ def relevant_line_array(drug: str = "drug_name", drug_genes: dict[str, list[str]
         drug_hit = F.lower(x["drug_interactions"]).contains(d)
         return genes.isNotNull() & (F.coalesce(gene_hit, F.lit(False)) | F.coalesce(drug_hit, F.lit(False)))
 
-    return F.filter(accepted(vcf_line_array("vcf_content", strict)), relevant)
+    return F.filter(lines, relevant)
 
 
 def _count(lines: Column, pred) -> Column:
@@ -95,16 +93,15 @@ def _is(c: Column, value: str) -> Column:
     return F.upper(c) == value
 
 
-def with_line_metrics(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
-                      strict: bool = False) -> DataFrame:
-    """Valid requests with per-request counts over their relevant lines.
+def _line_metrics(parsed: DataFrame, drug_genes: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per-row counts over the relevant ones of ``lines``, the row's accepted VCF lines.
 
     Adds n, h (impact or significance HIGH), high_impact, pathogenic,
     interactions (non-empty), high_sig_interactions (contains 'HIGH'),
     unique_genes (null counted as one value), genes (distinct non-null, in order
     of first line) and annotated (some line has a gene or interactions).
     """
-    r = valid_requests(requests).withColumn("_rel", relevant_line_array("drug_name", drug_genes, strict))
+    r = parsed.withColumn("_rel", relevant_lines(F.col("lines"), "drug_name", drug_genes))
     rel = F.col("_rel")
     return r.select(
         "*",
@@ -120,6 +117,28 @@ def with_line_metrics(requests: DataFrame, drug_genes: dict[str, list[str]] | No
     ).drop("_rel")
 
 
+def with_line_metrics(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
+                      strict: bool = False, keep_lines: bool = False) -> DataFrame:
+    """Valid requests with the counts of :func:`_line_metrics`; ``keep_lines`` keeps the accepted lines too."""
+    m = _line_metrics(valid_requests(requests).withColumn("lines", accepted(vcf_line_array("vcf_content", strict))),
+                      drug_genes)
+    return m if keep_lines else m.drop("lines")
+
+
+def parsed_requests(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
+                    strict: bool = False) -> DataFrame:
+    """One narrow row per request, valid or not, from a single parse of its text.
+
+    The columns of :func:`normalize_requests`, the counts of :func:`with_line_metrics` (null for an
+    invalid request) and ``rejected``, the line number and text of lines without an integer position.
+    """
+    lines = F.when(is_valid_request(), vcf_line_array("vcf_content", strict))
+    r = requests.select(*_normalized(), lines.alias("_all"))
+    r = r.withColumn("lines", accepted(F.col("_all"))).withColumn("rejected", F.transform(
+        F.filter("_all", lambda x: x["position"].isNull()), lambda x: F.struct(x["line_no"], x["text"])))
+    return _line_metrics(r, drug_genes).drop("_all", "lines")
+
+
 # ---------------------------------------------------------------- rules
 
 def rule_score(n: Column, h: Column, profile: str = "basic") -> Column:
@@ -159,8 +178,7 @@ def alternative(level: Column, drug: Column, profile: str = "basic") -> tuple[Co
     return F.when(at_risk, alt), F.when(at_risk, D("0").cast("decimal(5,4)"))
 
 
-def _scored(requests: DataFrame, profile: str, drug_genes=None, strict=False) -> DataFrame:
-    m = with_line_metrics(requests, drug_genes, strict)
+def _scored(m: DataFrame, profile: str) -> DataFrame:
     m = m.withColumn("risk_score", rule_score(F.col("n"), F.col("h"), profile))
     m = m.withColumn("risk_level", level_from_score("risk_score"))
     m = m.withColumn("confidence", rule_confidence(F.col("n"), profile))
@@ -171,7 +189,12 @@ def _scored(requests: DataFrame, profile: str, drug_genes=None, strict=False) ->
 def assess_requests(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
                     strict: bool = False) -> DataFrame:
     """Basic-rule assessment: one row per valid request."""
-    m = _scored(requests, "basic", drug_genes, strict)
+    return basic_assessments(with_line_metrics(requests, drug_genes, strict))
+
+
+def basic_assessments(metrics: DataFrame) -> DataFrame:
+    """Basic-rule assessments of requests whose lines are counted already."""
+    m = _scored(metrics, "basic")
     return m.select("request_id", "drug_name", F.col("n").alias("variant_count"),
                     F.col("h").alias("high_risk_variants"), "risk_score", "risk_level", "confidence",
                     "alternative_drug", "alternative_confidence")
@@ -180,7 +203,12 @@ def assess_requests(requests: DataFrame, drug_genes: dict[str, list[str]] | None
 def assess_requests_enhanced(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
                              strict: bool = False) -> DataFrame:
     """Enhanced-rule assessment with drug-specific alternative and recommendation."""
-    m = _scored(requests, "enhanced", drug_genes, strict)
+    return enhanced_assessments(with_line_metrics(requests, drug_genes, strict))
+
+
+def enhanced_assessments(metrics: DataFrame) -> DataFrame:
+    """Enhanced-rule assessments of requests whose lines are counted already."""
+    m = _scored(metrics, "enhanced")
     return m.select("request_id", F.col("n").alias("variant_count"), F.col("h").alias("high_risk_variants"),
                     F.col("high_impact").alias("high_impact_variants"),
                     F.col("pathogenic").alias("pathogenic_variants"), "risk_score", "risk_level", "confidence",
@@ -188,9 +216,10 @@ def assess_requests_enhanced(requests: DataFrame, drug_genes: dict[str, list[str
                     enhanced_recommendation("risk_level", "drug_name").alias("recommendation"))
 
 
-def scored_requests(requests: DataFrame, profile: str = "basic", drug_genes=None, strict=False) -> DataFrame:
+def scored_requests(requests: DataFrame, profile: str = "basic", drug_genes=None, strict=False,
+                    keep_lines: bool = False) -> DataFrame:
     """All request columns plus counts, score, level, confidence, alternative and text columns."""
-    m = _scored(requests, profile, drug_genes, strict)
+    m = _scored(with_line_metrics(requests, drug_genes, strict, keep_lines), profile)
     if profile == "basic":
         rec = basic_recommendation("risk_level", "drug_name")
         evidence = gene_evidence_sentence("annotated", "genes", "drug_name")
@@ -218,8 +247,9 @@ def drug_risk_report(requests: DataFrame, drug_genes: dict[str, list[str]] | Non
 
 # ---------------------------------------------------------------- features and text
 
-def run_features(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None) -> DataFrame:
-    """The ten serving features of every valid request, from its relevant lines."""
+def run_features(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ten serving features of every valid request, from its relevant lines, and the counts named in ``keep``."""
     m = with_line_metrics(requests, drug_genes)
     n, h = F.col("n"), F.col("h")
     return m.select(
@@ -233,7 +263,7 @@ def run_features(requests: DataFrame, drug_genes: dict[str, list[str]] | None =
         h.alias("high_impact_variants"),
         F.col("pathogenic").alias("pathogenic_variants"),
         F.col("interactions").alias("drug_interactions"),
-        F.col("high_sig_interactions").alias("high_significance_interactions"))
+        F.col("high_sig_interactions").alias("high_significance_interactions"), *keep)
 
 
 def count_evidence(requests: DataFrame) -> DataFrame:
@@ -250,14 +280,15 @@ def gene_evidence(requests: DataFrame) -> DataFrame:
 
 def recommendation_text(requests: DataFrame) -> DataFrame:
     """Basic recommendation sentence from each request's level and drug."""
-    m = _scored(requests, "basic")
+    m = _scored(with_line_metrics(requests), "basic")
     return m.select("request_id", "risk_level", basic_recommendation("risk_level", "drug_name").alias("recommendation"))
 
 
 def relevant_variants(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per relevant accepted line: request, line number, drug and annotations."""
     r = requests.where(has_content()).select(
-        "request_id", "drug_name", F.explode(relevant_line_array("drug_name", drug_genes)).alias("l"))
+        "request_id", "drug_name",
+        F.explode(relevant_lines(accepted(vcf_line_array()), "drug_name", drug_genes)).alias("l"))
     return r.select("request_id", "l.line_no", "drug_name", "l.gene", "l.impact", "l.clinical_significance",
                     "l.drug_interactions")
 

@@ -18,7 +18,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from allelix.functions.broadcast import broadcast_if_small
 from allelix.functions.levels import is_finished, mean_as_double, normalized_level
 from allelix.functions.text import gene_from_text
 
@@ -50,51 +49,31 @@ FROM f GROUP BY GROUPING SETS ((drug_name, risk_level), (risk_level))
 """
 
 
-def _drug_level_counts(runs: DataFrame) -> DataFrame:
-    """Pre-aggregate finished runs to (drug_name, level) -> runs, score sum."""
-    return (finished_runs(runs).groupBy("drug_name", "level")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s")))
+def _mapped(entries: F.Column) -> F.Column:
+    return F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<string,bigint>"))
 
 
-def _level_map(cells: F.Column) -> F.Column:
-    """level -> run count from an array of (drug_name, level, n) cells."""
-    levels = F.array_distinct(F.transform(cells, lambda c: c["level"]))
-    return F.map_from_entries(F.transform(levels, lambda lv: F.struct(
-        lv.alias("level"),
-        F.aggregate(F.filter(cells, lambda c: c["level"] == lv), F.lit(0).cast("bigint"),
-                    lambda acc, c: acc + c["n"]).alias("n"))))
-
-
-def _top_names(cells: F.Column, k: int) -> F.Column:
-    """Up to k drug names by summed count descending, ties by name ascending (binary order)."""
-    drugs = F.array_distinct(F.transform(cells, lambda c: c["drug_name"]))
-    ranked = F.sort_array(F.transform(drugs, lambda d: F.struct(
-        (-F.aggregate(F.filter(cells, lambda c: c["drug_name"] == d), F.lit(0).cast("bigint"),
-                      lambda acc, c: acc + c["n"])).alias("k"),
-        d.alias("v"))))
-    return F.transform(F.slice(ranked, 1, k), lambda x: x["v"])
-
-
-def _cells() -> F.Column:
-    return F.collect_list(F.struct("drug_name", "level", "n"))
+def _names(ranked: F.Column) -> F.Column:
+    """Drug names from (rank, drug_name) entries, in order of rank."""
+    return F.coalesce(F.transform(F.sort_array(ranked), lambda x: x["drug_name"]), F.array().cast("array<string>"))
 
 
 def community_analytics(runs: DataFrame, drug: str | None = None, k: int = 5) -> DataFrame:
     """One-row overview of finished runs: count, mean score, level map, top drugs.
 
-    Runs are pre-aggregated to (drug, level) cells; one global aggregate then
-    collects the cells, whose number is bounded by the drug vocabulary, and
-    the level map and top drugs are computed from them in-row. ``drug``
-    (optional) restricts the overview to one exact drug name.
+    Levels and drugs are counted by grouped aggregates; only the levels and the
+    first k drugs reach the single row. ``drug`` (optional) restricts the overview
+    to one exact drug name.
     """
     if drug:
         runs = runs.where(F.col("drug_name") == drug)
-    g = _drug_level_counts(runs).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_runs"), F.sum("s").alias("_s"),
-        _cells().alias("_cells"))
-    return g.select("total_runs", mean_as_double("_s", "total_runs").alias("mean_score"),
-                    _level_map(F.col("_cells")).alias("level_counts"),
-                    _top_names(F.col("_cells"), k).alias("top_drugs"))
+    levels = finished_runs(runs).groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s"))
+    totals = levels.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_runs"), F.sum("s").alias("_s"),
+                        F.collect_list(F.struct("level", "n")).alias("_levels"))
+    top = top_drugs(runs, k).agg(F.collect_list(F.struct("rank", "drug_name")).alias("_top"))
+    return totals.crossJoin(top).select(
+        "total_runs", mean_as_double("_s", "total_runs").alias("mean_score"),
+        _mapped(F.col("_levels")).alias("level_counts"), _names(F.col("_top")).alias("top_drugs"))
 
 
 def top_drugs(runs: DataFrame, k: int = 5) -> DataFrame:
@@ -133,28 +112,29 @@ SELECT * FROM r WHERE rank <= 5
 def user_analytics(runs: DataFrame, requests: DataFrame, k: int = 5) -> DataFrame:
     """Per user (from runs and requests): runs, mean score, level map, top drugs, last time.
 
-    Runs are pre-aggregated to (user, drug, level) cells with a map-side
-    partial aggregate, so a clinic account with a large share of all runs
-    reaches the per-user step as a few combined rows. One per-user aggregate
-    then collects the user's cells (bounded by drugs x levels) and the level
-    map and top drugs come from them in-row. Users with no finished run get 0,
-    0.0, an empty map, an empty array and null.
+    One pass counts runs per (user, drug) and per (user, level), map-side first, so a
+    clinic account with a large share of all runs is shuffled as a few combined
+    rows; only its levels and first k drugs are then gathered. Users with no
+    finished run get 0, 0.0, an empty map, an empty array and null.
     """
     users = (runs.select("user_id").unionByName(requests.select("user_id"))
              .where(F.col("user_id").isNotNull()).distinct())
-    ud = (finished_runs(runs).groupBy("user_id", "drug_name", "level")
-          .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s"), F.max("created_at").alias("t")))
-    per_user = ud.groupBy("user_id").agg(F.sum("n").alias("total_runs"), F.sum("s").alias("_s"),
-                                         F.max("t").alias("last_assessment_at"), _cells().alias("_cells"))
-    out = users.join(per_user, "user_id", "left")
+    counts = (finished_runs(runs).where(F.col("user_id").isNotNull())
+              .groupingSets([["user_id", "drug_name"], ["user_id", "level"]], "user_id", "drug_name", "level")
+              .agg(F.grouping("level").alias("of_drug"), F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s"),
+                   F.max("created_at").alias("t")))
+    by_count = Window.partitionBy("user_id", "of_drug").orderBy(F.col("n").desc(), F.col("drug_name").asc())
+    of_level, of_drug = F.col("of_drug") == 0, F.col("of_drug") == 1
+    per_user = (counts.withColumn("rank", F.row_number().over(by_count)).where(of_level | (F.col("rank") <= k))
+                .groupBy("user_id").agg(
+                    F.sum(F.when(of_level, F.col("n"))).alias("total_runs"),
+                    F.sum(F.when(of_level, F.col("s"))).alias("_s"), F.max("t").alias("last_assessment_at"),
+                    F.collect_list(F.when(of_level, F.struct("level", "n"))).alias("_levels"),
+                    F.collect_list(F.when(of_drug, F.struct("rank", "drug_name"))).alias("_top")))
     total = F.coalesce(F.col("total_runs"), F.lit(0)).cast("bigint")
-    return out.select(
-        "user_id",
-        total.alias("total_runs"),
-        mean_as_double("_s", total).alias("mean_score"),
-        F.coalesce(_level_map(F.col("_cells")), F.create_map().cast("map<string,bigint>")).alias("level_counts"),
-        F.coalesce(_top_names(F.col("_cells"), k), F.array().cast("array<string>")).alias("top_drugs"),
-        "last_assessment_at")
+    return users.join(per_user, "user_id", "left").select(
+        "user_id", total.alias("total_runs"), mean_as_double("_s", total).alias("mean_score"),
+        _mapped(F.col("_levels")).alias("level_counts"), _names(F.col("_top")).alias("top_drugs"), "last_assessment_at")
 
 
 # ---------------------------------------------------------------- summaries
@@ -447,13 +427,11 @@ DEFAULT_GUIDANCE = {
 def attach_drug_guidance(runs: DataFrame, guidance: DataFrame) -> DataFrame:
     """Attach caller-supplied guidance text by ``upper(drug_name) == drug_key``.
 
-    The guidance table is a lookup; it is broadcast only after a bounded size
-    check and joined as a plain shuffle join otherwise.
+    Spark broadcasts the guidance table if its bytes allow and shuffles both sides otherwise.
     """
     g = guidance.select(F.col("drug_key").alias("_key"), F.lit(True).alias("_hit"),
                         *[F.col(c).alias("_g_" + c) for c in DEFAULT_GUIDANCE])
-    j = runs.select("run_id", "drug_name").join(broadcast_if_small(g), F.upper(F.col("drug_name")) == F.col("_key"),
-                                                 "left")
+    j = runs.select("run_id", "drug_name").join(g, F.upper(F.col("drug_name")) == F.col("_key"), "left")
     matched = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select("run_id", "drug_name", matched.alias("matched"),
                     *[F.coalesce(F.col("_g_" + c), F.lit(text)).alias(c) for c, text in DEFAULT_GUIDANCE.items()])
@@ -473,22 +451,15 @@ FROM runs
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_users_per_drug(runs: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct users per drug, exact for small cohorts.
+def approx_distinct_users_per_drug(runs: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct users per drug, from one theta sketch each.
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    drug in one pass with partial aggregation. Drugs whose estimate is below
-    ``exact_below`` are recounted exactly on their own rows only, so small
-    cohorts are exact while large ones stay sketch-sized.
+    A sketch keeps up to 2^``log_entries`` hashed users: it counts exactly until it is
+    full and has a relative standard deviation of 2^(-``log_entries``/2), 0.8%, beyond.
     """
-    f = finished_runs(runs).select("drug_name", "user_id")
-    est = f.groupBy("drug_name").agg(F.count(F.lit(1)).alias("runs"),
-                                     F.approx_count_distinct("user_id", rsd).alias("_approx"))
-    small = est.where(F.col("_approx") < exact_below).select("drug_name")
-    exact = f.join(small, "drug_name", "left_semi").groupBy("drug_name").agg(
-        F.count_distinct("user_id").alias("_exact"))
-    return (est.join(exact, "drug_name", "left")
-            .select("drug_name", "runs", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_users")))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries))
+    return finished_runs(runs).groupBy("drug_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.coalesce(users, F.lit(0)).cast("bigint").alias("approx_users"))
 
 
 def approx_score_quantiles_per_drug(runs: DataFrame, accuracy: int = 10000) -> DataFrame:

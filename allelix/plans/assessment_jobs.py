@@ -13,48 +13,45 @@ from pyspark.sql import functions as F
 from allelix.operators import assessment as ops
 from allelix.session import fresh_dir
 from allelix.sources.tables import Tables, spread
-from allelix.sources.vcf import parse_vcf_requests as parse_lines
+from allelix.sources.vcf import NOT_AN_INTEGER, VARIANT_FIELDS, data_lines
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return spread(Tables(spark, folder).assessment_requests)
 
 
-def write_quarantine(requests: DataFrame, path: str) -> None:
+def _write_quarantine(normalized: DataFrame, out_dir: str) -> None:
     """Invalid requests with their reason, as Parquet."""
-    (ops.normalize_requests(requests).where(~F.col("valid"))
-     .select("request_id", "user_id", "drug_name", "reason", "created_at")
-     .write.mode("overwrite").parquet(path))
+    (normalized.where(~F.col("valid")).select("request_id", "user_id", "drug_name", "reason", "created_at")
+     .write.parquet(f"{out_dir}/quarantine"))
 
 
-def write_rejected_lines(requests: DataFrame, path: str) -> None:
-    """VCF data lines whose position is not an integer, with request id, line number and text."""
-    _, rejects = parse_lines(ops.valid_requests(requests))
-    rejects.write.mode("overwrite").parquet(path)
+def _parsed_once(spark: SparkSession, folder: str, out_dir: str | None, purpose: str) -> DataFrame:
+    """Line counts of the valid requests, stored; invalid requests and rejected lines are set aside.
 
-
-def _side_outputs(spark: SparkSession, requests: DataFrame, out_dir: str | None, purpose: str,
-                  quarantine: bool = True, rejects: bool = True) -> str:
+    Each text is read and parsed once; all outputs come from the narrow rows stored then.
+    """
     out_dir = out_dir or fresh_dir(spark, purpose)
-    if quarantine:
-        write_quarantine(requests, f"{out_dir}/quarantine")
-    if rejects:
-        write_rejected_lines(requests, f"{out_dir}/rejected_lines")
-    return out_dir
+    ops.parsed_requests(_requests(spark, folder)).write.parquet(f"{out_dir}/parsed_requests")
+    parsed = spark.read.parquet(f"{out_dir}/parsed_requests")
+    _write_quarantine(parsed, out_dir)
+    (parsed.select("request_id", F.explode("rejected").alias("l"))
+     .select("request_id", "l.line_no", "l.text", F.lit(NOT_AN_INTEGER).alias("reason"))
+     .write.parquet(f"{out_dir}/rejected_lines"))
+    return parsed.where("valid")
 
 
 def normalize_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = _requests(spark, folder)
-    _side_outputs(spark, req, out_dir, "normalize_requests", rejects=False)
-    return ops.normalize_requests(req)
+    normalized = ops.normalize_requests(Tables(spark, folder).assessment_requests)
+    _write_quarantine(normalized, out_dir or fresh_dir(spark, "normalize_requests"))
+    return normalized
 
 
 def parse_vcf_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = _requests(spark, folder)
+    """Accepted lines of all texts; the same pass stores rejected ones, marked by ``accepted``, in ``lines``."""
     out_dir = out_dir or fresh_dir(spark, "parse_vcf_requests")
-    variants, rejects = parse_lines(req)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected_lines")
-    return variants
+    data_lines(_requests(spark, folder)).write.parquet(f"{out_dir}/lines")
+    return spark.read.parquet(f"{out_dir}/lines").where("accepted").select("request_id", "line_no", *VARIANT_FIELDS)
 
 
 def relevant_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,15 +59,11 @@ def relevant_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assess_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = _requests(spark, folder)
-    _side_outputs(spark, req, out_dir, "assess_requests")
-    return ops.assess_requests(req)
+    return ops.basic_assessments(_parsed_once(spark, folder, out_dir, "assess_requests"))
 
 
 def assess_requests_enhanced(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    req = _requests(spark, folder)
-    _side_outputs(spark, req, out_dir, "assess_requests_enhanced")
-    return ops.assess_requests_enhanced(req)
+    return ops.enhanced_assessments(_parsed_once(spark, folder, out_dir, "assess_requests_enhanced"))
 
 
 def drug_risk_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allelix.operators import entities
 from allelix.operators.assessment import scored_requests
@@ -19,7 +20,7 @@ from allelix.sources.tables import Tables, read_table, spread
 # Key columns that identify a stored row of each entity table.
 ENTITY_KEYS = {
     "runs": ["run_id"],
-    "run_variants": ["run_id", "line_no"],
+    "run_variants": ["run_id"],  # all lines of a run are appended by one job
     "run_assessments": ["run_id"],
     "run_alternatives": ["run_id"],
 }
@@ -32,19 +33,22 @@ def _store(spark: SparkSession, store_root: str | None, purpose: str) -> TableSt
 def store_assessments(store: TableStore, requests: DataFrame) -> DataFrame:
     """Assess ``requests`` and append runs, parsed variants, assessments and alternatives.
 
-    The scored requests are persisted while the three run-level tables are
-    appended, so each VCF text is scored once for them (lineage recomputes a
-    lost partition). Returns the runs of this batch (lazy).
+    The scored requests are persisted with their parsed lines while the four
+    tables are appended, so each VCF text is parsed once (lineage recomputes a
+    lost partition). Returns the stored runs of this batch (lazy).
     """
-    scored = scored_requests(requests, "basic").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored_requests(requests, "basic", keep_lines=True).drop("vcf_content").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = entities.assessment_entities(requests, scored)
         for name, df in tables.items():
             store.append_new(df, name, ENTITY_KEYS[name])
     finally:
         scored.unpersist()
-    return entities.assessment_entities(requests)["runs"].select("run_id", "request_id", "user_id", "drug_name", "risk_score", "risk_level",
-                                 "explanation", "created_at")
+    batch = requests.select(F.col("request_id").alias("_id")).distinct()
+    runs = store.read("runs")
+    return runs.join(batch, runs.run_id.eqNullSafe(batch["_id"]), "left_semi").select(
+        "run_id", F.col("run_id").alias("request_id"), "user_id", "drug_name", "risk_score", "risk_level", "explanation",
+        "created_at")
 
 
 def persist_assessments(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Training, scoring and model-management jobs.
 
 Trained bundles are saved below ``out_dir`` (by default a fresh folder below
-the cluster's checkpoint folder). Within one session a folder's voting and
-baseline bundles are trained once and reused by the scoring jobs.
+the cluster's checkpoint folder). Scoring jobs take ``model_path``, the folder of
+a bundle saved earlier; without it they train, once per session and set of input files.
 """
 
 from __future__ import annotations
@@ -21,14 +21,19 @@ from allelix.ml.evaluation import accuracy, exact_auc
 from allelix.ml.selection import select_top_models
 from allelix.operators import assessment, serving, training
 from allelix.session import fresh_dir
-from allelix.sources.tables import Tables
+from allelix.sources.tables import Tables, spread
 
 VOTING_MEMBERS = ["boosted", "forest", "logistic"]
 CV_CANDIDATES = ["boosted", "forest", "logistic", "svm", "mlp"]
 ENHANCED_MEMBERS = ["xgb", "gb", "forest", "logistic", "svm", "mlp"]
 SCORING_MODELS = {"ensemble": "ensemble", "default": "ensemble", "xgb": "xgb"}
 
-_trained: dict[tuple[str, str, str], tuple[Bundle, DataFrame, str]] = {}
+_trained: dict[tuple, tuple[Bundle, DataFrame, str]] = {}
+
+
+def _training_key(spark: SparkSession, kind: str, *tables: DataFrame) -> tuple:
+    """Tells apart sessions and input files, so that replaced tables are trained on anew."""
+    return (spark.sparkContext.applicationId, kind, *sorted(f for t in tables for f in t.inputFiles()))
 
 
 def _now() -> str:
@@ -79,7 +84,7 @@ def _labelled_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voting_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[Bundle, DataFrame, str]:
-    key = (spark.sparkContext.applicationId, folder, "voting")
+    key = _training_key(spark, "voting", Tables(spark, folder).feature_rows)
     if key not in _trained or out_dir:
         path = out_dir or fresh_dir(spark, "voting_model")
         bundle, metrics = train_voting(spark, _labelled_features(spark, folder), path)
@@ -91,6 +96,10 @@ def train_voting_ensemble(spark: SparkSession, folder: str, out_dir: str | None
     return voting_bundle(spark, folder, out_dir)[1]
 
 
+def _voting_model(spark: SparkSession, folder: str, model_path: str | None) -> Bundle:
+    return load_bundle(spark, model_path) if model_path else voting_bundle(spark, folder)[0]
+
+
 def _scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
     return serving.valid_feature_rows(Tables(spark, folder).feature_rows)
 
@@ -101,10 +110,11 @@ def _probability(model: str) -> F.Column:
     return F.col("vote") if SCORING_MODELS[model] == "ensemble" else F.col("p_boosted")
 
 
-def score_features(spark: SparkSession, folder: str, model: str = "ensemble") -> DataFrame:
+def score_features(spark: SparkSession, folder: str, model: str = "ensemble",
+                   model_path: str | None = None) -> DataFrame:
     """Class, probability, level, band and model name for every valid feature row."""
     p = _probability(model)
-    bundle, _, _ = voting_bundle(spark, folder)
+    bundle = _voting_model(spark, folder, model_path)
     s = score(bundle, _scoring_rows(spark, folder)).withColumn("probability", p)
     return s.select("row_id", (F.col("probability") > 0.5).cast("int").alias("prediction"), "probability",
                     level_from_probability("probability").alias("risk_level"),
@@ -112,19 +122,18 @@ def score_features(spark: SparkSession, folder: str, model: str = "ensemble") ->
                     F.lit(SCORING_MODELS[model]).alias("model_name"))
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Ensemble and boosted probabilities side by side, with agreement and absolute difference."""
-    bundle, _, _ = voting_bundle(spark, folder)
-    s = score(bundle, _scoring_rows(spark, folder))
+    s = score(_voting_model(spark, folder, model_path), _scoring_rows(spark, folder))
     e, x = F.col("vote"), F.col("p_boosted")
     return s.select("row_id", e.alias("ensemble_probability"), x.alias("xgb_probability"),
                     (e > 0.5).cast("int").alias("ensemble_prediction"), (x > 0.5).cast("int").alias("xgb_prediction"),
                     ((e > 0.5) == (x > 0.5)).alias("agreement"), F.abs(e - x).alias("difference"))
 
 
-def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def explain_predictions(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Ensemble score with its level, band, rule-based key factors and recommendations."""
-    bundle, _, _ = voting_bundle(spark, folder)
+    bundle = _voting_model(spark, folder, model_path)
     s = score(bundle, _scoring_rows(spark, folder)).withColumn("risk_level", level_from_probability("vote"))
     return s.select("row_id", F.col("vote").alias("risk_score"), "risk_level",
                     confidence_band("vote").alias("confidence_band"),
@@ -148,17 +157,14 @@ def model_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None
                     F.col("probability_before").eqNullSafe(F.col("probability_after")).alias("equal"))
 
 
-def assess_requests_with_model(spark: SparkSession, folder: str) -> DataFrame:
+def assess_requests_with_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Assess valid requests with the voting ensemble instead of fixed rules."""
-    req = Tables(spark, folder).assessment_requests
-    feats = assessment.run_features(req)
-    impact = assessment.with_line_metrics(req).select("request_id", F.col("high_impact").alias("_high_impact"))
-    bundle, _, _ = voting_bundle(spark, folder)
-    s = score(bundle, feats.join(impact, "request_id"))
+    features = assessment.run_features(spread(Tables(spark, folder).assessment_requests), keep=("high_impact",))
+    s = score(_voting_model(spark, folder, model_path), features)
     p = F.col("vote")
     return s.select("request_id", p.alias("probability"), round_half_up_4(p).alias("risk_score"),
                     level_from_probability(p).alias("risk_level"), band_confidence(confidence_band(p)).alias("confidence"),
-                    "variant_count", F.col("_high_impact").alias("high_risk_variants"))
+                    "variant_count", F.col("high_impact").alias("high_risk_variants"))
 
 
 def cross_validate_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +212,7 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
         metrics = _test_metrics(score(bundle, test), "target", {"boosted": "p_boosted"})["boosted"]
 
         cv = cross_validate(train.drop("split", "is_validation"), features, ["boosted"], k=3, seed=42,
-                            label="target", key="row_key", folds_at_once=3, prepare=[featurizer], sampling=True, rounds=50)
+                            label="target", key="row_key", prepare=[featurizer], sampling=True, rounds=50)
         cv_rows = sorted(cv.collect(), key=lambda r: r.fold)
     finally:
         split.unpersist()
@@ -224,7 +230,8 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
 
 
 def baseline_bundle(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[Bundle, DataFrame, str]:
-    key = (spark.sparkContext.applicationId, folder, "baseline")
+    t = Tables(spark, folder)
+    key = _training_key(spark, "baseline", t.prescriptions, t.variant_calls, t.gene_drug_knowledge)
     if key not in _trained or out_dir:
         path = out_dir or fresh_dir(spark, "baseline_model")
         bundle, metrics = train_baseline(spark, folder, path)

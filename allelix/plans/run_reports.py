@@ -16,8 +16,8 @@ def level_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return ops.level_distribution(Tables(spark, folder).runs)
 
 
-def community_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.community_analytics(Tables(spark, folder).runs)
+def community_analytics(spark: SparkSession, folder: str, drug: str | None = None) -> DataFrame:
+    return ops.community_analytics(Tables(spark, folder).runs, drug=drug)
 
 
 def user_analytics(spark: SparkSession, folder: str) -> DataFrame:

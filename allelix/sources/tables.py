@@ -35,10 +35,9 @@ class Tables:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least the cluster's parallelism before CPU-heavy in-row work.
 
-    Parsing whole VCF texts costs far more than reading them. When a scan
-    yields fewer splits than the cluster has cores (few large files or row
-    groups), a round-robin repartition lets every core parse; with enough
-    splits, as on large inputs, the DataFrame is returned unchanged.
+    Parsing whole VCF texts costs far more than moving them once. Rows move only
+    where that at least doubles the number of tasks: a scan with splits for half of
+    the cores or more, as any large input has, is returned unchanged.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    return df.repartition(n) if 2 * df.rdd.getNumPartitions() <= n else df

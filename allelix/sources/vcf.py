@@ -24,6 +24,7 @@ from allelix.functions.info import (GENE_KEYS, IMPACT_KEYS, INTERACTION_KEYS, SI
                                     info_first)
 
 MIN_FIELDS = 8
+NOT_AN_INTEGER = "position is not an integer"
 
 VARIANT_FIELDS = ["chromosome", "position", "reference_allele", "alternate_allele", "gene", "impact",
                   "clinical_significance", "drug_interactions"]
@@ -87,7 +88,7 @@ def read_vcf_files(spark, paths: str | list[str], strict: bool = False) -> tuple
     variants = parsed.where(F.col("l.position").isNotNull()).select(
         "upload_id", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS])
     rejects = parsed.where(F.col("l.position").isNull()).select(
-        "upload_id", F.col("l.text").alias("text"), F.lit("position is not an integer").alias("reason"))
+        "upload_id", F.col("l.text").alias("text"), F.lit(NOT_AN_INTEGER).alias("reason"))
     return variants, rejects
 
 
@@ -100,6 +101,14 @@ def has_content(content: str = "vcf_content") -> Column:
     return F.col(content).isNotNull() & (F.length(F.col(content)) > 0)
 
 
+def data_lines(requests: DataFrame, strict: bool = False) -> DataFrame:
+    """Every data line of every request: line_no, the variant fields, whether it is accepted, and its text if not."""
+    lines = requests.where(has_content()).select("request_id", F.explode(vcf_line_array("vcf_content", strict)).alias("l"))
+    ok = F.col("l.position").isNotNull()
+    return lines.select("request_id", "l.line_no", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS],
+                        ok.alias("accepted"), F.when(~ok, F.col("l.text")).alias("text"))
+
+
 def parse_vcf_requests(requests: DataFrame, strict: bool = False,
                        id_col: str = "request_id") -> tuple[DataFrame, DataFrame]:
     """Variant rows and rejected lines of every request's VCF text.
@@ -116,7 +125,7 @@ def parse_vcf_requests(requests: DataFrame, strict: bool = False,
                 .select(id_col, "l.line_no", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS]))
     rejects = (lines.where(F.col("l.position").isNull())
                .select(id_col, "l.line_no", F.col("l.text").alias("text"),
-                       F.lit("position is not an integer").alias("reason")))
+                       F.lit(NOT_AN_INTEGER).alias("reason")))
     return variants, rejects
 
 

@@ -117,3 +117,27 @@ def test_quantiles_and_distinct_users_against_brute_force(spark, small):
         exact = len({x.user_id for x in rows})
         assert users[drug].approx_users == exact if exact < 100 else abs(users[drug].approx_users - exact) <= 0.05 * exact
         assert quants[drug].runs == n
+
+
+def test_reports_over_thousands_of_drugs(spark):
+    """Drug i of 3,000 has 1 + i % 4 runs, all of one user; names break ties."""
+    t = dt.datetime(2025, 1, 1)
+    many = spark.range(3000).select(
+        F.explode(F.sequence(F.lit(0), F.col("id") % 4)).alias("run_id"), F.lit("a").alias("user_id"),
+        F.format_string("drug%04d", "id").alias("drug_name"), F.lit("0.5").cast("decimal(5,4)").alias("risk_score"),
+        F.when(F.col("id") < 1000, "HIGH").otherwise("low_risk").alias("risk_level"), F.lit(t).alias("created_at"))
+    whole = runs.community_analytics(many).first()
+    one, = runs.user_analytics(many, many).collect()
+    for got in (whole, one):
+        assert (got.total_runs, got.mean_score, got.level_counts) == (7500, 0.5, {"HIGH": 2500, "LOW": 5000})
+        assert got.top_drugs == ["drug0003", "drug0007", "drug0011", "drug0015", "drug0019"]
+    assert runs.community_analytics(many, drug="drug0002").first().total_runs == 3
+
+
+def test_distinct_users_are_exact_for_small_groups_and_close_for_large_ones(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") < 198, "few").otherwise("many").alias("drug_name"),
+                                       F.lit("LOW").alias("risk_level"), F.floor(F.col("id") / 2).cast("string").alias("user_id"))
+    rows = rows.union(spark.createDataFrame([("nobody", "LOW", None)], rows.schema))
+    got = {r.drug_name: (r.runs, r.approx_users) for r in runs.approx_distinct_users_per_drug(rows).collect()}
+    assert got["few"] == (198, 99) and got["nobody"] == (1, 0)
+    assert abs(got["many"][1] / 49_901 - 1) < 0.05
