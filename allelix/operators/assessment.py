@@ -229,6 +229,15 @@ def scored_requests(requests: DataFrame, profile: str = "basic", drug_genes=None
     return m.withColumn("recommendation", rec).withColumn("evidence", evidence)
 
 
+def drug_panel(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None) -> DataFrame:
+    """Basic-rule assessment of every VCF text for each drug with known genes, whichever drug was asked for."""
+    drugs = F.explode(F.array(*[F.lit(d) for d in drug_genes or DRUG_GENES]))
+    parsed = requests.where(has_content()).select("request_id", accepted(vcf_line_array()).alias("lines"))
+    scored = _scored(_line_metrics(parsed.withColumn("drug_name", drugs), drug_genes), "basic")
+    return scored.select("request_id", F.col("drug_name").alias("panel_drug"), F.col("n").alias("variant_count"),
+                         F.col("h").alias("high_risk_variants"), "risk_score", "risk_level")
+
+
 def drug_risk_report(requests: DataFrame, drug_genes: dict[str, list[str]] | None = None) -> DataFrame:
     """Per drug as given: assessments, level counts, mean score and mean relevant-line count."""
     genes = drug_genes or DRUG_GENES
@@ -411,3 +420,21 @@ SELECT drug_name, count(*) AS assessments, count_if(lv = 'HIGH') AS high, count_
        count_if(lv = 'LOW') AS low, CAST(avg(s) AS DOUBLE) AS mean_score
 FROM basic_l GROUP BY drug_name
 """
+
+DRUG_PANEL_SQL = VCF_LINES_SQL + """,
+dg(drug, gene) AS (VALUES ('Warfarin', 'CYP2C9'), ('Warfarin', 'VKORC1'), ('Clopidogrel', 'CYP2C19'),
+                          ('Simvastatin', 'SLCO1B1'), ('Codeine', 'CYP2D6')),
+panel AS (SELECT request_id, drug FROM req, (SELECT DISTINCT drug FROM dg)),
+hit AS (
+  SELECT request_id, d.drug, upper(impact) = 'HIGH' OR upper(clinical_significance) = 'HIGH' AS high
+  FROM vl, (SELECT DISTINCT drug FROM dg) d
+  WHERE position IS NOT NULL AND (contains(lower(drug_interactions), lower(d.drug)) OR EXISTS (
+    SELECT 1 FROM dg WHERE dg.drug = d.drug AND contains(lower(vl.gene), lower(dg.gene))))),
+c AS (SELECT p.request_id, p.drug, CAST(count(h.drug) AS INTEGER) AS n, CAST(count(*) FILTER (WHERE h.high) AS INTEGER) AS h
+      FROM panel p LEFT JOIN hit h ON p.request_id = h.request_id AND p.drug = h.drug GROUP BY p.request_id, p.drug),
+s AS (SELECT *, CAST(CASE WHEN n = 0 THEN 0.1 ELSE least(1.0, 0.3 + 0.2 * h + least(0.01 * n, 0.3)) END AS DECIMAL(5,4)) AS score
+      FROM c)
+SELECT request_id, drug AS panel_drug, n AS variant_count, h AS high_risk_variants, score AS risk_score,
+       CASE WHEN score >= 0.7 THEN 'HIGH' WHEN score >= 0.4 THEN 'MODERATE' ELSE 'LOW' END AS risk_level
+FROM s
+"""

@@ -76,6 +76,36 @@ def community_analytics(runs: DataFrame, drug: str | None = None, k: int = 5) ->
         _mapped(F.col("_levels")).alias("level_counts"), _names(F.col("_top")).alias("top_drugs"))
 
 
+def community_reports_by_drug(runs: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`community_analytics` of all runs (``drug_filter`` '') and of every drug name, compared exactly.
+
+    Runs without a drug name count only in the overall row.
+    """
+    cells = (finished_runs(runs).where(F.length("drug_name") > 0).groupBy("drug_name", "level")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("s")))
+    drugs = cells.groupBy("drug_name").agg(F.sum("n").alias("total_runs"), F.sum("s").alias("_s"),
+                                           F.collect_list(F.struct("level", "n")).alias("_levels"))
+    per_drug = drugs.select(F.col("drug_name").alias("drug_filter"), "total_runs",
+                            mean_as_double("_s", "total_runs").alias("mean_score"),
+                            _mapped(F.col("_levels")).alias("level_counts"), F.array("drug_name").alias("top_drugs"))
+    return community_analytics(runs, k=k).select(F.lit("").alias("drug_filter"), "*").unionByName(per_drug)
+
+
+COMMUNITY_REPORTS_BY_DRUG_SQL = """
+WITH f AS (SELECT drug_name, risk_score, regexp_replace(upper(trim(risk_level)), '_RISK$', '') AS level
+           FROM runs WHERE length(trim(risk_level)) > 0),
+p AS (SELECT '' AS drug_filter, * FROM f UNION ALL SELECT drug_name, * FROM f WHERE length(drug_name) > 0),
+l AS (SELECT drug_filter, level, count(*) AS n FROM p GROUP BY drug_filter, level),
+d AS (SELECT drug_filter, drug_name, count(*) AS n FROM p GROUP BY drug_filter, drug_name),
+t AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY drug_filter ORDER BY n DESC, drug_name) <= 5)
+SELECT k.drug_filter, (SELECT count(*) FROM p WHERE p.drug_filter = k.drug_filter) AS total_runs,
+       coalesce((SELECT CAST(avg(risk_score) AS DOUBLE) FROM p WHERE p.drug_filter = k.drug_filter), 0.0) AS mean_score,
+       coalesce((SELECT map_from_entries(list((level, n))) FROM l WHERE l.drug_filter = k.drug_filter), MAP {}) AS level_counts,
+       coalesce((SELECT list(drug_name ORDER BY n DESC, drug_name) FROM t WHERE t.drug_filter = k.drug_filter), []) AS top_drugs
+FROM (SELECT '' AS drug_filter UNION SELECT drug_filter FROM p) k
+"""
+
+
 def top_drugs(runs: DataFrame, k: int = 5) -> DataFrame:
     """The k drugs with most finished runs; ties by name; ranks 1..k without gaps."""
     counts = finished_runs(runs).groupBy("drug_name").agg(F.count(F.lit(1)).alias("runs"))

@@ -292,3 +292,45 @@ lines AS (SELECT upload_id, line, drug, max(CAST(high AS INTEGER)) AS flag FROM
 SELECT drug, count(*) AS lines, count(DISTINCT upload_id) AS uploads, CAST(sum(flag) AS BIGINT) AS high_level_mentions
 FROM lines GROUP BY drug
 """
+
+
+def _names(field: str, separators: str) -> F.Column:
+    """The distinct names of a field, trimmed and upper-cased."""
+    names = F.transform(F.split(F.col(field), separators), lambda x: F.upper(F.trim(x)))
+    return F.array_distinct(F.filter(names, lambda x: F.length(x) > 0))
+
+
+def prescription_gene_alerts(prescriptions: DataFrame, variants: DataFrame, knowledge: DataFrame) -> DataFrame:
+    """Per prescription: genes with a high-impact variant in its upload that are strongly linked to its drug.
+
+    Names, impact and significance are compared trimmed and in upper case. Variant lines are reduced to
+    distinct genes per upload before they meet the prescribed drugs, and every pair of upload and drug is
+    looked up once, however often it was prescribed.
+    """
+    drug = F.upper(F.trim("drug_name"))
+    carried = (variants.where(F.upper(F.trim("impact")) == "HIGH")
+               .select("upload_id", F.explode(_names("gene", ";")).alias("gene")).distinct())
+    linked = (knowledge.where(F.upper(F.trim("significance")) == "HIGH")
+              .select(F.explode(_names("gene", ";")).alias("gene"), "drugs")
+              .select("gene", F.explode(_names("drugs", "[,;]")).alias("drug")).distinct())
+    alerts = (prescriptions.select("upload_id", drug.alias("drug")).distinct()
+              .join(carried, "upload_id").join(linked, ["gene", "drug"])
+              .groupBy("upload_id", "drug").agg(F.sort_array(F.collect_set("gene")).alias("alert_genes")))
+    return (prescriptions.select("upload_id", "drug_name", "created_at", drug.alias("drug"))
+            .join(alerts, ["upload_id", "drug"], "left")
+            .select("upload_id", "drug_name", "created_at",
+                    F.coalesce("alert_genes", F.array().cast("array<string>")).alias("alert_genes")))
+
+
+PRESCRIPTION_GENE_ALERTS_SQL = """
+WITH v AS (SELECT DISTINCT upload_id, upper(trim(g)) AS gene
+           FROM (SELECT upload_id, unnest(string_split(gene, ';')) AS g FROM variant_calls WHERE upper(trim(impact)) = 'HIGH')),
+kg AS (SELECT upper(trim(g)) AS gene, drugs FROM (
+         SELECT unnest(string_split(gene, ';')) AS g, drugs FROM gene_drug_knowledge WHERE upper(trim(significance)) = 'HIGH')),
+k AS (SELECT DISTINCT gene, upper(trim(d)) AS drug FROM (
+        SELECT gene, unnest(regexp_split_to_array(drugs, '[,;]')) AS d FROM kg)),
+a AS (SELECT v.upload_id, k.drug, list(DISTINCT v.gene ORDER BY v.gene) AS genes
+      FROM v JOIN k ON v.gene = k.gene WHERE v.gene <> '' AND k.drug <> '' GROUP BY v.upload_id, k.drug)
+SELECT p.upload_id, p.drug_name, p.created_at, coalesce(a.genes, []) AS alert_genes
+FROM prescriptions p LEFT JOIN a ON p.upload_id = a.upload_id AND upper(trim(p.drug_name)) = a.drug
+"""

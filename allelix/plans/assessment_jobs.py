@@ -66,6 +66,10 @@ def assess_requests_enhanced(spark: SparkSession, folder: str, out_dir: str | No
     return ops.enhanced_assessments(_parsed_once(spark, folder, out_dir, "assess_requests_enhanced"))
 
 
+def drug_panel_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.drug_panel(_requests(spark, folder))
+
+
 def drug_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.drug_risk_report(_requests(spark, folder))
 

@@ -113,7 +113,7 @@ def create_tables(spark: SparkSession, folder: str | None = None, store_root: st
 
 
 def purge_runs(store: TableStore, run_ids: DataFrame) -> DataFrame:
-    """Remove runs and all their child rows; returns the remaining runs."""
-    for table in ("run_alternatives", "run_assessments", "run_variants", "runs"):
+    """Remove runs, all their child rows and logged events; returns the remaining runs."""
+    for table in ("analytics_events", "run_alternatives", "run_assessments", "run_variants", "runs"):
         store.purge(table, run_ids)
-    return store.read("runs").select("run_id", "user_id", "drug_name", "risk_score", "risk_level", "created_at")
+    return store.read("runs")

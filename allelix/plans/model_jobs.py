@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allelix.functions.levels import band_confidence, confidence_band, level_from_probability, round_half_up_4
+from allelix.functions.levels import (band_confidence, confidence_band, level_from_probability, level_from_score,
+                                      mean_as_double, round_half_up_4)
 from allelix.ml.members import rounds_to_keep
 from allelix.ml.bundle import Bundle, fit_bundle, load_bundle, save_bundle, score, subset
 from allelix.ml.cv import cross_validate
@@ -167,6 +168,25 @@ def assess_requests_with_model(spark: SparkSession, folder: str, model_path: str
                     "variant_count", F.col("high_impact").alias("high_risk_variants"))
 
 
+def model_drift(requests: DataFrame, bundle: Bundle) -> DataFrame:
+    """Per drug name as given: rule scores and ensemble probabilities of its valid requests, and how far they differ."""
+    features = assessment.run_features(requests, keep=("drug_name",))
+    rule = assessment.rule_score(F.col("variant_count"), F.col("high_risk_variants"), "basic")
+    s = score(bundle, features).select("drug_name", rule.alias("rule"), F.col("vote").alias("p"))
+    changed = level_from_score("rule") != level_from_probability("p")
+    means = s.groupBy("drug_name").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("rule").alias("_s"), F.avg("p").alias("mean_probability"),
+        F.avg(F.abs(F.col("rule").cast("double") - F.col("p"))).alias("mean_difference"), F.count_if(changed).alias("level_changes"))
+    return means.select("drug_name", "requests", mean_as_double("_s", "requests").alias("mean_rule_score"),
+                        "mean_probability", "mean_difference", "level_changes")
+
+
+def model_drift_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """:func:`model_drift` of all requests under the ensemble saved at ``model_path`` (by default one trained now)."""
+    path = model_path or voting_bundle(spark, folder)[2]
+    return model_drift(spread(Tables(spark, folder).assessment_requests), load_bundle(spark, path))
+
+
 def cross_validate_members(spark: SparkSession, folder: str) -> DataFrame:
     """5-fold stratified AUC per candidate member on labelled feature rows."""
     return cross_validate(_labelled_features(spark, folder), serving.SERVING_FEATURES, CV_CANDIDATES, k=5, seed=42)

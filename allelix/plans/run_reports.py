@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from allelix.operators import audit
 from allelix.operators import runs as ops
+from allelix.session import fresh_dir
 from allelix.sources.tables import Tables
 
 
@@ -20,6 +22,18 @@ def community_analytics(spark: SparkSession, folder: str, drug: str | None = Non
     return ops.community_analytics(Tables(spark, folder).runs, drug=drug)
 
 
+def community_reports_by_drug(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.community_reports_by_drug(Tables(spark, folder).runs)
+
+
+def audit_stored_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of every consistency check; ``audit_items`` in ``out_dir`` names the violating ids."""
+    t = Tables(spark, folder)
+    path = f"{out_dir or fresh_dir(spark, 'audit_stored_runs')}/audit_items"
+    audit.audit_items(t.runs, t.run_assessments, t.run_alternatives, t.runs_variants).write.parquet(path)
+    return audit.audit_report(spark.read.parquet(path))
+
+
 def user_analytics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ops.user_analytics(t.runs, t.assessment_requests)

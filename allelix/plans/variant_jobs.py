@@ -69,3 +69,8 @@ def gene_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_interaction_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return variants.drug_interaction_mentions(Tables(spark, folder).variant_calls)
+
+
+def prescription_gene_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return variants.prescription_gene_alerts(t.prescriptions, t.variant_calls, t.gene_drug_knowledge)

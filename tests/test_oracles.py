@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from allelix.operators import assessment, entities, runs, serving, training, uploads, variants
+from allelix.operators import assessment, audit, entities, runs, serving, training, uploads, variants
 from allelix.plans import assessment_jobs, entity_jobs, run_reports, serving_jobs, upload_jobs, variant_jobs
 from allelix.sources import vcf
 from allelix.sources.tables import Tables
@@ -15,6 +15,7 @@ from tests.helpers import assert_same, duck
 
 CASES = [
     (run_reports.level_distribution, runs.LEVEL_DISTRIBUTION_SQL),
+    (run_reports.audit_stored_runs, audit.AUDIT_STORED_RUNS_SQL),
     (run_reports.drug_summary, runs.DRUG_SUMMARY_SQL),
     (run_reports.global_summary, runs.GLOBAL_SUMMARY_SQL),
     (run_reports.user_vs_community, runs.USER_VS_COMMUNITY_SQL),
@@ -32,6 +33,7 @@ CASES = [
     (assessment_jobs.assess_requests, assessment.ASSESS_REQUESTS_SQL),
     (assessment_jobs.assess_requests_enhanced, assessment.ASSESS_REQUESTS_ENHANCED_SQL),
     (assessment_jobs.drug_risk_report, assessment.DRUG_RISK_REPORT_SQL),
+    (assessment_jobs.drug_panel_per_request, assessment.DRUG_PANEL_SQL),
     (assessment_jobs.run_features, assessment.RUN_FEATURES_SQL),
     (assessment_jobs.count_evidence, assessment.COUNT_EVIDENCE_SQL),
     (assessment_jobs.gene_evidence, assessment.GENE_EVIDENCE_SQL),
@@ -87,6 +89,8 @@ def test_variant_alternatives_match_sql(spark, small):
 
 NESTED = [
     (run_reports.community_analytics, runs.COMMUNITY_ANALYTICS_SQL),
+    (run_reports.community_reports_by_drug, runs.COMMUNITY_REPORTS_BY_DRUG_SQL),
+    (variant_jobs.prescription_gene_alerts, variants.PRESCRIPTION_GENE_ALERTS_SQL),
     (run_reports.user_analytics, runs.USER_ANALYTICS_SQL),
     (run_reports.user_history, runs.USER_HISTORY_SQL),
     (run_reports.attach_drug_guidance, runs.ATTACH_DRUG_GUIDANCE_SQL),

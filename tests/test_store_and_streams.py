@@ -113,3 +113,19 @@ def test_late_rows_reach_the_community_tables(spark):
     entity_jobs.publish_variants(store, runs, lines.where("run_variant_id = 1"))
     got = entity_jobs.publish_variants(store, runs, lines).collect()
     assert sorted((r.run_variant_id, r.gene) for r in got) == [(1, ""), (2, "G")]
+
+
+def test_purge_removes_runs_with_all_their_rows(spark):
+    from allelix.plans.entity_jobs import purge_runs
+
+    store = TableStore(spark, fresh_dir(spark, "test_purge"))
+    runs = spark.createDataFrame([(1, "Codeine"), (2, "Warfarin"), (3, "Codeine")], "run_id long, drug_name string")
+    children = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (9, "c"), (9, "c")], "run_id long, event_type string")
+    runs.write.parquet(store.path("runs"))
+    for table in ("run_assessments", "run_alternatives", "run_variants", "analytics_events"):
+        children.write.parquet(store.path(table))
+    ids = spark.createDataFrame([(1,), (1,), (77,)], "run_id long")
+    for _ in range(2):
+        assert sorted(r.run_id for r in purge_runs(store, ids).collect()) == [2, 3]
+        for table in ("run_assessments", "run_alternatives", "run_variants", "analytics_events"):
+            assert sorted(r.run_id for r in store.read(table).collect()) == [2, 9, 9]
