@@ -1,29 +1,32 @@
 """Text probabilities from a probabilistic suffix tree over words.
 
-The tree holds contexts of up to three words. It is grown from word sequences that make up a fixed
-share of the corpus or more, and keeps a context only if its next words are distributed differently
-from those after the longest kept suffix (a likelihood-ratio test). Each distribution is smoothed with
-that suffix's, down to counts of single words. A word is scored by the longest suffix of the text
-before it that the tree knows.
+The tree holds contexts of up to three words. It is grown from every word sequence that occurs
+``LEAST`` times or more, and keeps a context only if its next words are distributed differently from
+those after the longest kept suffix (a likelihood-ratio test). Each distribution is smoothed with that
+suffix's, down to counts of single words. A word is scored by the longest suffix of the text before it
+that the tree knows.
 
 Words are known by 64-bit hashes. Frequent sequences are found in two passes: the first counts hash
-buckets, the second only sequences whose bucket is full enough. The tree can't exceed a size set by the
-share, whatever the corpus, so every task gets all of it; the far larger vocabulary is joined.
+buckets, the second only sequences whose bucket is full enough. The tree grows with the corpus and stays
+a table. What a sequence adds to the score of single words doesn't depend on its surroundings, so the
+tree is joined by hash and summed up by document. Only the commonest words and sequences, whose number
+a share of the corpus bounds, are also sent to every task, which saves their rows in the join.
 """
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from allelix.llm.text import LOWER, packs, windows, word_hashes
+from allelix.llm.text import LOWER, Scratch, packs, windows, word_hashes
 
 #: Longest sequence: a context of three words and the next.
 LONGEST = 4
-BUCKETS = 1 << 20
+#: Occurrences from which on a sequence teaches, in a corpus of any size.
+LEAST = 4
+#: Hash buckets of all sequences, and those of one block, in which they are sent.
+BUCKETS, BLOCK = 1 << 28, 1 << 22
 START, END = np.uint64(1), np.uint64(2)
 
 
@@ -101,45 +104,78 @@ def vocabulary(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
 
 
-def _full_buckets(taught: DataFrame, floor: float) -> np.ndarray:
-    """For each length of sequence, the hash buckets that hold ``floor`` sequences or more."""
-    blocks = 16
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(BUCKETS - 1)).astype(np.uint32)
 
-    def counted(batches):
-        counts = np.zeros((LONGEST + 1, BUCKETS), np.int64)
-        for pack in packs(batches, "doc_id", "text"):
-            s = Sequences([text for _, text in pack])
-            for n in range(2, LONGEST + 1):
-                counts[n] += np.bincount((s.hashes[n - 1][s.ending(n)] & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-        parts = counts.reshape((LONGEST + 1) * blocks, -1)
-        for block in np.flatnonzero(parts.any(1)).tolist():
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([zlib.compress(parts[block].tobytes(), 1)])], names=["block", "counts"])
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bucket of each hash has its bit set."""
+    at = _bucket(hashes)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _blocks(buckets: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted buckets and their counts by block; the bytes of the gaps are sent by their place, as most are zero."""
+    first = np.arange(0, BUCKETS, BLOCK)
+    borders = np.append(np.searchsorted(buckets, first), len(buckets))
+    rows = [(at // BLOCK, np.diff(buckets[a:b], prepend=np.uint32(at)).view(np.uint8).reshape(-1, 4).T.tobytes(), counts[a:b].tobytes())
+            for at, a, b in zip(first.tolist(), borders, borders[1:]) if a < b]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
+                                      names=["block", "gaps", "counts"])
+
+
+def _full_buckets(blocks: DataFrame, floor: int) -> np.ndarray:
+    """A bit for every bucket, set if its counts in all ``blocks`` make up ``floor`` or more."""
 
     def full(batches):
         sums = {}
         for batch in batches:
-            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
-        for block, counts in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.packbits(counts >= floor).tobytes()])], names=["block", "bits"])
+            for block, gaps, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                total = sums.setdefault(block, np.zeros(BLOCK, np.uint8))
+                at = np.cumsum(np.frombuffer(gaps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.int64)
+                total[at] = np.minimum(total[at] + np.frombuffer(counts, np.uint8), floor)
+        for block, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([np.packbits(total >= floor, bitorder="little").tobytes()])],
+                                             names=["block", "bits"])
+
+    found = np.zeros((BUCKETS // BLOCK, BLOCK // 8), np.uint8)
+    for block, bits in blocks.repartition("block").mapInArrow(full, "block long, bits binary").toLocalIterator():
+        found[block] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
 
-    found = np.zeros(((LONGEST + 1) * blocks, BUCKETS // blocks), bool)
-    rows = taught.mapInArrow(counted, "block long, counts binary").repartition("block").mapInArrow(full, "block long, bits binary")
-    for block, bits in rows.toLocalIterator():
-        found[block] = np.unpackbits(np.frombuffer(bits, np.uint8))
-    return found.reshape(LONGEST + 1, BUCKETS)
+def _sequence_buckets(taught: DataFrame) -> np.ndarray:
+    """The buckets that hold ``LEAST`` sequences of two words or more."""
 
+    def counted(batches):
+        held, size = [], 0
+        for pack in packs(batches, "doc_id", "text"):
+            s = Sequences([text for _, text in pack])
+            held += [_bucket(s.hashes[n - 1][s.ending(n)]) for n in range(2, LONGEST + 1)]
+            size += sum(map(len, held[1 - LONGEST:]))
+            if size > 4_000_000:
+                yield summed(held)
+                held, size = [], 0
+        if size:
+            yield summed(held)
+
+    def summed(held):
+        buckets = np.sort(np.concatenate(held))
+        first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        return _blocks(buckets[first], np.minimum(np.diff(np.append(first, len(buckets))), LEAST).astype(np.uint8))
+
+    return _full_buckets(taught.mapInArrow(counted, "block long, gaps binary, counts binary"), LEAST)
 
-def frequent_sequences(taught: DataFrame, floor: float) -> DataFrame:
-    """Sequences of two to four words that occur ``floor`` times or more.
+
+def frequent_sequences(taught: DataFrame) -> DataFrame:
+    """Sequences of two to four words that occur ``LEAST`` times or more.
 
     Returns length, sequence, context (all but the last word), suffix (all but the first) and n.
     """
-    buckets = np.packbits(_full_buckets(taught, floor))
+    full = _sequence_buckets(taught)
     names = ["length", "sequence", "context", "suffix", "n"]
 
     def counted(batches):
-        full = np.unpackbits(buckets).reshape(LONGEST + 1, BUCKETS).astype(bool)
         held, size = [], 0
 
         def merged():
@@ -151,7 +187,7 @@ def frequent_sequences(taught: DataFrame, floor: float) -> DataFrame:
             s = Sequences([text for _, text in pack])
             for n in range(2, LONGEST + 1):
                 at = s.ending(n)
-                at = at[full[n][(s.hashes[n - 1][at] & np.uint64(BUCKETS - 1)).astype(np.int64)]]
+                at = at[_marked(full, s.hashes[n - 1][at])]
                 held.append((np.full(len(at), n), s.hashes[n - 1][at], s.hashes[n - 2][at - 1], s.hashes[n - 2][at], np.ones(len(at))))
                 size += len(at)
             if size > 1_000_000:
@@ -164,102 +200,118 @@ def frequent_sequences(taught: DataFrame, floor: float) -> DataFrame:
             yield _batch(names, *merged())
 
     return taught.mapInArrow(counted, "length long, sequence long, context long, suffix long, n long") \
-        .groupBy("sequence", "length", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= floor)
+        .groupBy("sequence", "length", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
 
 
-class SuffixTree:
-    """Kept contexts with what escapes them, and the probabilities of the frequent words after them."""
+def grown_tree(tables: Scratch, words: DataFrame, sequences: DataFrame, weight: float, evidence: float) -> DataFrame:
+    """What each word or sequence adds to a text's score at each of its occurrences: hash, n (occurrences) and gain.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, unit: float, sequences: np.ndarray, weight: float, evidence: float):
-        known = Table(words, counts, (counts + 1) / unit)  # of the shorter sequences: count and probability of the last word
-        states, escapes, entries, logs = [], [], [], []
-        for n in range(2, LONGEST + 1):
-            _, sequence, context, suffix, count = sequences[sequences[:, 0] == n].T
-            sequence, context, suffix = (np.ascontiguousarray(x).view(np.uint64) for x in (sequence, context, suffix))
-            if not len(sequence):
-                break
-            below = known.values[1][known.find(suffix)]
-            contexts, owner = np.unique(context, return_inverse=True)
-            total = known.values[0][known.find(contexts)]
-            p = (count + weight * below) / (total[owner] + weight)
-            rest, rest_below = (np.maximum(1 - np.bincount(owner, x), 1e-9) for x in (p, below))
-            apart = np.bincount(owner, p * np.log(p / below)) + rest * np.log(rest / rest_below)
-            kept = total * apart >= evidence
-            states.append(contexts[kept])
-            escapes.append(np.log10(rest / rest_below)[kept])
-            entries.append(sequence[kept[owner]])
-            logs.append(np.log10(p)[kept[owner]])
-            known = Table(sequence, count, np.where(kept[owner], p, below))
-        none = [np.empty(0, np.uint64)], [np.empty(0)]
-        self.states = Table(np.concatenate(states or none[0]), np.concatenate(escapes or none[1]))
-        self.entries = Table(np.concatenate(entries or none[0]), np.concatenate(logs or none[1]))
-
-    def score(self, s: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """For every place: the decimal log probability settled by contexts, and whether single words decide the rest."""
-        out, open_ = np.zeros(len(s.values)), s.depth > 0
-        for n in range(LONGEST, 1, -1):
-            at = np.flatnonzero(open_ & (s.depth >= n - 1))
-            state = self.states.find(s.hashes[n - 2][at - 1])
-            at, state = at[state >= 0], state[state >= 0]
-            entry = self.entries.find(s.hashes[n - 1][at])
-            seen = entry >= 0
-            out[at[seen]] += self.entries.values[0][entry[seen]]
-            out[at[~seen]] += self.states.values[0][state[~seen]]
-            open_[at[seen]] = False
-        return out, open_
+    ``words`` has the hash, occurrences and probability of single words. Every occurrence of a kept context
+    adds what escapes it, every frequent word after one replaces that by its own probability there.
+    """
+    known, gains = words, []
+    for length in range(2, LONGEST + 1):
+        rows = sequences.filter(F.col("length") == length) \
+            .join(known.select(F.col("hash").alias("suffix"), F.col("p").alias("below")), "suffix") \
+            .join(known.select(F.col("hash").alias("context"), F.col("n").alias("total")), "context") \
+            .withColumn("p", (F.col("n") + weight * F.col("below")) / (F.col("total") + weight))
+        rest = lambda p: F.greatest(1 - F.sum(p), F.lit(1e-9))
+        states = rows.groupBy("context", "total").agg(rest("p").alias("rest"), rest("below").alias("rest_below"),
+                                                      F.sum(F.col("p") * F.log(F.col("p") / F.col("below"))).alias("apart")) \
+            .filter(F.col("total") * (F.col("apart") + F.col("rest") * F.log(F.col("rest") / F.col("rest_below"))) >= evidence) \
+            .select("context", F.col("total").alias("n"), F.log10(F.col("rest") / F.col("rest_below")).alias("escape"))
+        states = tables.keep(f"states-{length}", states)
+        rows = tables.keep(f"sequences-{length}", rows.select("sequence", "context", "n", "p", "below")
+                           .join(states.select("context", "escape"), "context", "left"))
+        gains += [states.select(F.col("context").alias("hash"), "n", F.col("escape").alias("gain")),
+                  rows.filter("escape is not null").select(F.col("sequence").alias("hash"), "n",
+                                                           (F.log10(F.col("p") / F.col("below")) - F.col("escape")).alias("gain"))]
+        known = rows.select(F.col("sequence").alias("hash"), "n", F.when(F.col("escape").isNull(), F.col("below")).otherwise(F.col("p")).alias("p"))
+    every = gains[0]
+    for more in gains[1:]:
+        every = every.unionByName(more)
+    return tables.keep("tree", every.groupBy("hash").agg(F.max("n").alias("n"), F.sum("gain").alias("gain")))
+
+
+def _held_buckets(hashes: DataFrame) -> np.ndarray:
+    """The buckets of a column of hashes."""
+
+    def listed(batches):
+        for batch in batches:
+            buckets = np.unique(_bucket(batch.column(0).to_numpy().view(np.uint64)))
+            if len(buckets):
+                yield _blocks(buckets, np.ones(len(buckets), np.uint8))
+
+    return _full_buckets(hashes.mapInArrow(listed, "block long, gaps binary, counts binary"), 1)
 
 
 def score_texts(documents: DataFrame, learn: Column, share: float = 4e-6, weight: float = 2.0, evidence: float = 12.0) -> DataFrame:
     """Score every whole text with a tree and with single-word counts learned from the rows that ``learn`` selects.
 
-    Tokens are the words, ASCII case aside, and one end. ``share`` is the part of all tokens that a word
-    or sequence must make up to be frequent. Returns doc_id, n_tokens, n_known (tokens that occur in the
-    learned texts), train_tokens, base_score (word counts plus one) and score, both decimal logarithms.
-    A null text counts as empty and has only its end. Rows that repeat a doc_id are parts of one document.
-    Frequent words are scored in place; only rare ones are joined with the vocabulary.
+    Tokens are the words, ASCII case aside, and one end. Words and sequences that make up ``share`` of all
+    tokens are scored in place, all others are joined; results don't depend on it. Returns doc_id, n_tokens,
+    n_known (tokens that occur in the learned texts), train_tokens, base_score (word counts plus one) and
+    score, both decimal logarithms. A null text counts as empty and has only its end. Rows that repeat a
+    doc_id are parts of one document.
     """
+    tables = Scratch(documents.sparkSession, "probabilities")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("taught"))
-    words = vocabulary(texts).checkpoint()
+    words = tables.keep("words", vocabulary(texts))
     trained, distinct, tokens, ends = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0), F.sum("total"),
                                                 F.sum(F.when(F.col("word") == int(END), F.col("trained")))).first()
     trained, unit, ends = trained or 0, float((trained or 0) + distinct + 1), ends or 0
-    floor, common = max(4.0, share * trained), F.col("total") >= share / 2 * (tokens or 0)
-    top = words.filter(common | (F.col("trained") >= floor)).toPandas()
+    common = (F.col("total") >= share / 2 * (tokens or 0)) | (F.col("trained") >= share * trained) & (F.col("trained") > 0)
+    top = words.filter(common).toPandas()
     top_words, top_counts = top.word.to_numpy(np.int64).view(np.uint64), top.trained.to_numpy(float)
-    rows = frequent_sequences(texts.filter("taught"), floor).select("length", "sequence", "context", "suffix", "n").toPandas()
-    tree = SuffixTree(np.append(top_words, START), np.append(top_counts, ends), unit, rows.to_numpy(np.int64).reshape(-1, 5), weight, evidence)
+    single = words.select(F.col("word").alias("hash"), F.col("trained").alias("n"), ((F.col("trained") + 1) / unit).alias("p"))
+    start = documents.sparkSession.range(1).select(F.lit(int(START)).cast("long").alias("hash"), F.lit(ends).cast("long").alias("n"), F.lit(1.0).alias("p"))
+    sequences = tables.keep("sequences", frequent_sequences(texts.filter("taught")))
+    tree = grown_tree(tables, single.unionByName(start), sequences, weight, evidence)
+    often = F.col("n") >= share * trained
+    top = tree.filter(often).toPandas()
+    top_hashes, top_gains = top["hash"].to_numpy(np.int64).view(np.uint64), top.gain.to_numpy(float)
+    joined = _held_buckets(tree.filter(~often).select("hash"))
+    tables.drop("sequences", *(f"{kind}-{n}" for kind in ("states", "sequences") for n in range(2, LONGEST + 1)))
 
     def split(batches):
-        known = Table(top_words, top_counts)
+        known, gains = Table(top_words, top_counts), Table(top_hashes, top_gains)
         for pack in packs(batches, "doc_id", "text"):
             s = Sequences([text for _, text in pack])
-            settled, open_ = tree.score(s)
             place = np.where(s.depth > 0, known.find(s.values), -2)
             here, rare = place >= 0, np.flatnonzero(place == -1)
             count = np.where(here, known.values[0][place] if len(top_words) else 0, 0)
-            base = np.where(here, np.log10(count + 1), 0)
             total = lambda x: np.bincount(s.owner, x, len(pack))
+            gain, owners, keys = np.zeros(len(s.values)), [s.owner[rare]], [s.values[rare]]
+            for n in range(1, LONGEST + 1):
+                at = s.ending(n)
+                found = gains.find(s.hashes[n - 1][at])
+                gain[at[found >= 0]] += gains.values[0][found[found >= 0]]
+                at = at[found < 0]
+                at = at[_marked(joined, s.hashes[n - 1][at])]
+                owners.append(s.owner[at])
+                keys.append(s.hashes[n - 1][at])
             ids = pa.array([doc_id for doc_id, _ in pack], pa.int64())
+            own = np.stack([total(here), total(count > 0), total(np.where(here, np.log10(count + 1), 0)), total(gain)], axis=1)
+            asked = sum(map(len, keys))
             # hashes that no word has spread the documents' own rows over all tasks of the join
-            keys = [s.hashes[1][np.flatnonzero(s.depth == 1)], s.values[rare]]
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([ids, ids.take(pa.array(s.owner[rare]))]),
-                pa.array(np.concatenate(keys).view(np.int64)),
-                pa.array(np.repeat([False, True], [len(pack), len(rare)])),
-                pa.array(np.append(total(here), open_[rare])).cast(pa.int64()),
-                *(pa.array(np.append(total(x), np.zeros(len(rare))), mask=np.repeat([False, True], [len(pack), len(rare)]))
-                  for x in (count > 0, base, settled + np.where(open_ & here, base - np.log10(unit), 0)))],
-                names=["doc_id", "word", "rare", "n", "known", "base", "score"])
-
-    parts = texts.select("doc_id", "text").mapInArrow(
-        split, "doc_id long, word long, rare boolean, n long, known double, base double, score double")
-    rest = words.filter(~(common | (F.col("trained") >= floor))).select(
-        "word", F.lit(True).alias("rare"), (F.col("trained") > 0).cast("double").alias("has"), F.log10(F.col("trained") + 1).alias("own"))
-    width = float(np.log10(unit))
-    return parts.join(rest, ["word", "rare"], "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("rare"), 1).otherwise(F.col("n"))).alias("n_tokens"),
-        F.round(F.sum(F.coalesce("known", "has"))).cast("long").alias("n_known"),
-        F.sum(F.coalesce("base", "own")).alias("base"),
-        F.sum(F.coalesce("score", F.col("n") * (F.col("own") - width))).alias("score")) \
+                pa.concat_arrays([ids, ids.take(pa.array(np.concatenate(owners)))]),
+                pa.array(np.concatenate([s.hashes[1][np.flatnonzero(s.depth == 1)], *keys]).view(np.int64)),
+                pa.array(np.repeat([0, 1, 2], [len(pack), len(rare), asked - len(rare)]).astype(np.int32)),
+                pa.array([*own.tolist(), *[None] * asked], pa.list_(pa.float64()))],
+                names=["doc_id", "hash", "kind", "own"])
+
+    parts = texts.select("doc_id", "text").mapInArrow(split, "doc_id long, hash long, kind int, own array<double>")
+    rest = words.filter(~common).select(F.col("word").alias("hash"), F.lit(1).alias("kind"), (F.col("trained") > 0).cast("double").alias("has"),
+                                        F.log10(F.col("trained") + 1).alias("value")) \
+        .unionByName(tree.filter(~often).select("hash", F.lit(2).alias("kind"), F.lit(0.0).alias("has"), F.col("gain").alias("value")))
+    width, own = float(np.log10(unit)), lambda k: F.get("own", F.lit(k))
+    word, sequence = F.col("kind") == 1, F.col("kind") == 2
+    return parts.join(rest, ["hash", "kind"], "left").groupBy("doc_id").agg(
+        F.round(F.sum(F.coalesce(own(0), word.cast("double")))).cast("long").alias("n_tokens"),
+        F.round(F.sum(F.coalesce(own(1), "has"))).cast("long").alias("n_known"),
+        F.sum(F.coalesce(own(2), F.when(word, F.col("value")))).alias("base"),
+        F.sum(F.coalesce(own(3), F.when(sequence, F.col("value")))).alias("gain")) \
         .select("doc_id", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * width).alias("base_score"), "score")
+                (F.col("base") - F.col("n_tokens") * width).alias("base_score"),
+                (F.col("base") - F.col("n_tokens") * width + F.col("gain")).alias("score"))

@@ -172,3 +172,16 @@ def test_leaks(spark):
     texts = [said(draw, 40) + " " + x for x in (items[0].upper(), items[1], " ".join(changed), items[1][:20])] + [said(draw, 80) for _ in range(20)]
     benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in leaks.benchmark_matches(documents(spark, texts), benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_phrases_count_in_a_corpus_of_any_size(spark):
+    """A phrase that makes up a small share of the corpus still has its contexts."""
+    draw = random.Random(9)
+    texts = [said(draw, 200) + (" p q r s" if k % 10 == 0 else "") for k in range(200)] + ["p q r s"]
+    frame = documents(spark, texts)
+    score = lambda share: {r.doc_id: r for r in suffix_tree.score_texts(frame, F.col("doc_id") < 200, share=share).collect()}
+    rare, common = score(0.01), score(1e-9)
+    assert rare[200].score > 0.5 * rare[200].base_score
+    for i, r in common.items():
+        assert (r.n_tokens, r.n_known) == (rare[i].n_tokens, rare[i].n_known)
+        assert np.allclose((r.base_score, r.score), (rare[i].base_score, rare[i].score))
