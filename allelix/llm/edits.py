@@ -1,8 +1,8 @@
 """Fingerprints that follow the edit distance of texts: Order MinHash in Spark expressions.
 
 The words of a text, each with its follower, are hashed. The hash space has a fixed number of bins; in
-every bin the least hashes are taken, repeated pairs by their occurrence, put back into text order and
-hashed together. Texts agree in a bin if they have the same least pairs in the same order, so moved as
+every bin the least hashes are taken, put back into text order and hashed together. Repeats of a pair are
+numbered and hashed with their number, so that how often a passage is repeated shows too. Texts agree in a bin if they have the same least pairs in the same order, so moved as
 well as changed words show.
 """
 
@@ -28,6 +28,17 @@ def _place(x: Column) -> Column:
     return x.bitwiseAND((1 << PLACE_BITS) - 1)
 
 
+def _again(i: Column) -> Column:
+    """Whether the pair at place ``i`` of the sorted pairs is the same as the one before it."""
+    return F.coalesce(_hash(F.get("_sorted", i)) == _hash(F.get("_sorted", i - 1)), F.lit(False))
+
+
+def _numbered(first: Column, last: Column) -> Column:
+    """The repeats of one pair, hashed with their number; the pair's first occurrence is at ``first``."""
+    return F.transform(F.sequence(first + 1, last), lambda i: F.shiftleft(
+        _hash(F.xxhash64(_hash(F.get("_sorted", i)), i - first)), PLACE_BITS).bitwiseOR(_place(F.get("_sorted", i))))
+
+
 def _mark(i: Column, x: Column, before: Column, after: Column) -> Column:
     """Bin number and hash of the one or two pairs that a bin took, in text order; null for the second of two."""
     two = F.when(_place(x) < _place(after), F.xxhash64(_hash(x), _hash(after))).otherwise(F.xxhash64(_hash(after), _hash(x)))
@@ -47,7 +58,12 @@ def with_marks(rows: DataFrame, text: str, name: str) -> DataFrame:
                                             lambda a, b: F.xxhash64(a, b)).alias("_hashes"))
     placed = hashed.select(*kept, F.sort_array(F.transform("_hashes", lambda h, i: F.shiftleft(_hash(h), PLACE_BITS).bitwiseOR(
         _place(i.cast("long"))))).alias("_sorted"))
-    least = placed.select(*kept, F.filter("_sorted", lambda x, i: (i < 2) | (_bin(F.get("_sorted", i - 2)) != _bin(x))).alias("_least"))
+    places = lambda test: F.filter(F.transform("_sorted", lambda x, i: F.when(test(i), i)), lambda i: i.isNotNull())
+    repeated = placed.select(*kept, "_sorted", places(lambda i: ~_again(i) & _again(i + 1)).alias("_firsts"),
+                             places(lambda i: _again(i) & ~_again(i + 1)).alias("_lasts"))
+    numbered = repeated.select(*kept, F.sort_array(F.concat(F.filter("_sorted", lambda x, i: ~_again(i)), F.flatten(
+        F.zip_with("_firsts", "_lasts", _numbered)))).alias("_numbered"))
+    least = numbered.select(*kept, F.filter("_numbered", lambda x, i: (i < 2) | (_bin(F.get("_numbered", i - 2)) != _bin(x))).alias("_least"))
     marks = F.transform("_least", lambda x, i: _mark(i, x, F.get("_least", i - 1), F.get("_least", i + 1)))
     return least.select(*kept, F.filter(marks, lambda m: m.isNotNull()).alias(name))
 

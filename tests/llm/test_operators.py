@@ -185,3 +185,9 @@ def test_phrases_count_in_a_corpus_of_any_size(spark):
     for i, r in common.items():
         assert (r.n_tokens, r.n_known) == (rare[i].n_tokens, rare[i].n_known)
         assert np.allclose((r.base_score, r.score), (rare[i].base_score, rare[i].score))
+
+
+def test_fingerprints_tell_how_often_a_passage_is_repeated(spark):
+    passage = said(random.Random(10), 40, "abcdefghijklmnopqrstuvwxyz")
+    frame = spark.createDataFrame([(1, " ".join([passage] * 3)), (2, " ".join([passage] * 300))], "doc_id long, text string")
+    assert all(r.near_next < 0.2 for r in edits.edit_fingerprints(frame).collect())
