@@ -56,11 +56,28 @@ def fit(bags: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 30, rate
     return weights, bias
 
 
+def within(rows: list[tuple[int, int, int]], most: int) -> list[tuple[int, int]]:
+    """The (doc_id, class) of the first (doc_id, class, words) of each class that have the class's part of ``most`` words.
+
+    The document that crosses the bound is still taken, so no class is left without any.
+    """
+    total, kept = sum(words for _, _, words in rows), []
+    for mark in sorted({mark for _, mark, _ in rows}):
+        own = [(doc_id, words) for doc_id, kind, words in rows if kind == mark]
+        left = sum(words for _, words in own) * min(most, total) // max(total, 1)
+        for doc_id, words in own:
+            kept.append((doc_id, mark))
+            left -= words
+            if left < 0:
+                break
+    return kept
+
+
 def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 6000,
           sample_words: int = 4_000_000) -> tuple[np.ndarray, float]:
-    """Fit on at most ``sample`` labelled documents chosen by the hash of their id, ``sample_words`` words in all.
+    """Fit on at most ``sample`` labelled documents chosen by the hash of their id, about ``sample_words`` words in all.
 
-    ``learn`` says which label rows may be used. Rows without a label teach nothing. Without both
+    Where these have more words, each class keeps the same part of its words, in the order of the hash. ``learn`` says which label rows may be used. Rows without a label teach nothing. Without both
     classes the model is its prior: every sentence is harmless.
     """
     chosen = (labels.filter(learn & F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -78,8 +95,12 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int =
 
         yield from gathered(rows(), schema)
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
-    bags, marks, left = [], [], sample_words
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
+        F.sum(F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))).alias("words")).orderBy(F.xxhash64("doc_id"))
+    taken = documents.sparkSession.createDataFrame(within([tuple(r) for r in sizes.collect()], sample_words), "doc_id long, toxic int")
+    texts = texts.join(F.broadcast(taken), "doc_id")
+    bags, marks = [], []
     for toxic, packed in texts.select("text", "toxic").mapInArrow(bagged, "toxic int, words binary").toLocalIterator():
         values, at, bag = np.frombuffer(packed, np.uint32), 0, []
         while at < len(values):
@@ -87,9 +108,6 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int =
             at += 1 + int(values[at])
         bags.append(bag)
         marks.append(toxic)
-        left -= len(values)
-        if left < 0:
-            break
     if len(set(marks)) < 2:
         return np.zeros(BUCKETS), -30.0
     return fit(bags, np.array(marks))

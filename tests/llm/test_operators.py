@@ -191,3 +191,22 @@ def test_fingerprints_tell_how_often_a_passage_is_repeated(spark):
     passage = said(random.Random(10), 40, "abcdefghijklmnopqrstuvwxyz")
     frame = spark.createDataFrame([(1, " ".join([passage] * 3)), (2, " ".join([passage] * 300))], "doc_id long, text string")
     assert all(r.near_next < 0.2 for r in edits.edit_fingerprints(frame).collect())
+
+
+def test_long_texts_of_both_classes_teach(spark):
+    """Insults are made up: the word ``nasty`` marks a sentence. The toxic texts are read last."""
+    draw = random.Random(11)
+    texts = [". ".join(said(draw, 8) + (" nasty" if k >= 150 and s == 1 else "") for s in range(30)) for k in range(200)]
+    labels = spark.createDataFrame([(k, int(k >= 150)) for k in range(200)], "doc_id long, toxic int")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    model = toxicity.train(frame, labels, F.lit(True), sample_words=20_000)
+    rows = toxicity.score_toxicity(frame, model).collect()
+    assert np.mean([r.predicted == (r.doc_id >= 150) for r in rows]) > 0.95
+
+
+def test_words_of_each_class_are_bounded_in_order():
+    rows = [(k, int(k % 4 == 0), 100) for k in range(40)]
+    assert toxicity.within(rows, 4000) == sorted([(k, t) for k, t, _ in rows], key=lambda r: r[1])
+    kept = toxicity.within(rows, 1000)
+    assert [k for k, t in kept if t] == [0, 4, 8] and [k for k, t in kept if not t] == [1, 2, 3, 5, 6, 7, 9, 10]
+    assert {t for _, t in toxicity.within(rows, 1)} == {0, 1}
