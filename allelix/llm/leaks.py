@@ -1,6 +1,7 @@
 """Benchmark items that stand in training documents.
 
-Every stretch of a document as long as an item is compared with the items of that length. Stretches
+Every stretch of a document as long as an item is compared with the items of that length; a document
+shorter than the item is compared as a whole. Stretches
 that share no word shingle with any item have similarity zero and are passed over. The others get a
 SimHash; fingerprints are cut into one block more than the radius has bits, so any item within the
 radius agrees in a whole block and is found there. The exact weighted similarity of the shingles decides.
@@ -90,7 +91,8 @@ class Items:
             return
         sums = bit_sums(shingles)
         for length, (_, _, _, known) in self.lengths.items():
-            count = length - self.shingle + 1
+            own = length - self.shingle + 1
+            count = min(own, len(shingles))
             starts = np.unique((hits[np.isin(shingles[hits], known)][:, None] - np.arange(count)).ravel())
             starts = starts[(starts >= 0) & (starts + count <= len(shingles))]
             if not len(starts):
@@ -98,11 +100,11 @@ class Items:
             for item, at in self.near(length, simhash(sums, starts, count)):
                 common = np.append(0, np.cumsum(np.isin(shingles, self.shingles[item])))
                 places = starts[at]
-                places = places[common[places + count] - common[places] >= 2 * count * similarity / (1 + similarity) - 1e-9]
+                places = places[common[places + count] - common[places] >= (own + count) * similarity / (1 + similarity) - 1e-9]
                 scored = [(weighted_similarity(shingles[p:p + count], self.shingles[item]), -p) for p in places.tolist()]
                 if scored and max(scored)[0] >= similarity - 1e-12:
                     best, place = max(scored)
-                    yield self.names[item], best, -place, length
+                    yield self.names[item], best, -place, count + self.shingle - 1
 
 
 def _compared(documents: DataFrame, texts: list[tuple[int, str]], shingle: int, similarity: float, radius: int) -> DataFrame:
@@ -129,7 +131,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, shingle: int =
                       radius: int = 22) -> DataFrame:
     """Every benchmark item found in a document: doc_id, item_id, similarity, first_word, n_words.
 
-    A match is a stretch of as many words as the item has, ASCII case aside, whose weighted shingles
+    A match is a stretch of as many words as the item has, or a whole document of fewer, ASCII case aside, whose weighted shingles
     are similar enough; the best place of each item is reported. Null and empty texts hold nothing,
     items of fewer words than a shingle can't be told from ordinary text and are passed over, as are
     null item_ids. Items are compared in passes of bounded size, so any number of them works.

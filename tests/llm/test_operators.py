@@ -210,3 +210,12 @@ def test_words_of_each_class_are_bounded_in_order():
     kept = toxicity.within(rows, 1000)
     assert [k for k, t in kept if t] == [0, 4, 8] and [k for k, t in kept if not t] == [1, 2, 3, 5, 6, 7, 9, 10]
     assert {t for _, t in toxicity.within(rows, 1)} == {0, 1}
+
+
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    item = said(random.Random(12), 40, "abcdefghijklmnopqrst").split()
+    texts = [" ".join(item[:38]), " ".join(item[3:]), " ".join(item[:20])]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    rows = {r.doc_id: r for r in leaks.benchmark_matches(documents(spark, texts), benchmark).collect()}
+    assert {i: (r.first_word, r.n_words) for i, r in rows.items()} == {0: (0, 38), 1: (0, 37)}
+    assert np.isclose(rows[0].similarity, 34 / 36)
