@@ -34,8 +34,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, n_tokens and the packed token ids of every document."""
-    return pieces.encode_pieces(docs, queries.piece_model(), decode=False).select("doc_id", "n_tokens", "ids")
+    """doc_id, n_tokens, the packed token ids and their offsets, and the text decoded from them, of every document."""
+    return pieces.encode_pieces(docs, queries.piece_model())
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from allelix.llm import (chats, edits, leaks, main_text, pieces, queries, recompression, simhash, suffix_tree, toxicity, urls)
 from allelix.llm.html import blocks
 
@@ -212,6 +213,14 @@ def test_words_of_each_class_are_bounded_in_order():
     assert {t for _, t in toxicity.within(rows, 1)} == {0, 1}
 
 
+def test_tokens_come_with_offsets_and_decoded_text(spark, coder):
+    frame = documents(spark, ["Some words, and more.", "ñandú"])
+    texts = {r.doc_id: r.text or "" for r in frame.collect()}
+    for r in corpus_pipeline.encode(spark, frame, "").collect():
+        assert (r.ids, r.offsets) == coder.encode(texts[r.doc_id])
+        assert r.decoded == coder.decode(r.ids)
+
+
 def test_leaks_in_documents_shorter_than_the_item(spark):
     item = said(random.Random(12), 40, "abcdefghijklmnopqrst").split()
     texts = [" ".join(item[:38]), " ".join(item[3:]), " ".join(item[:20])]
