@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from allelix.llm import chats, edits, leaks, main_text, pieces, recompression, simhash, suffix_tree, toxicity, urls
+from allelix.llm import (chats, edits, filter_audit, hard_negatives, leaks, main_text, neighbours, pieces, recompression, shards, simhash,
+                         suffix_tree, toxicity, urls)
 from allelix.sources.tables import read_table
 
 #: (host, path, verdict)
@@ -84,3 +85,21 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without anything around it."""
     pages = read_table(spark, folder, "pages")
     return main_text.extract_main_text(pages, main_text.train_labeller(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes in every order, by language."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triples for every hundredth vector; the labels of every seventh are shifted, as if mislabelled."""
+    vectors = read_table(spark, folder, "embeddings").filter(shards.usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives.mine_negatives(vectors.select("vec_id", label.alias("label"), whole.alias("vector")), F.col("vec_id") % 100 == 0)
