@@ -91,8 +91,10 @@ class Parsed:
 
     def zones(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(document, anchor, hash of all words of the neighbouring windows that picked it)."""
+        if not len(self.anchors):  # no text has a whole window
+            return self.owner, self.anchors, self.anchors
         new = (self.anchors[1:] != self.anchors[:-1]) | (self.owner[1:] != self.owner[:-1])
-        first = np.flatnonzero(np.append(True, new)) if len(self.anchors) else np.empty(0, np.int64)
+        first = np.flatnonzero(np.append(True, new))
         last = np.append(first[1:], len(self.anchors)) - 1
         return self.owner[first], self.anchors[first], self.passage(self.starts[first], self.starts[last] + self.window)
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from allelix.llm.text import LOWER, Scratch, packs, windows, word_hashes
+from allelix.llm.text import LOWER, STEP, Scratch, packs, word_hashes
 
 #: Longest sequence: a context of three words and the next.
 LONGEST = 4
@@ -40,8 +40,8 @@ class Sequences:
         self.owner = np.repeat(np.arange(len(words)), sizes)
         self.depth = np.arange(len(self.values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.hashes = [self.values]
-        for n in range(2, LONGEST + 1):
-            self.hashes.append(np.concatenate([np.zeros(min(n - 1, len(self.values)), np.uint64), windows(self.values, n)]))
+        for _ in range(2, LONGEST + 1):  # a longer sequence is a shorter one and its last word
+            self.hashes.append(np.append(np.uint64(0), self.hashes[-1][:-1]) * STEP + self.values)
 
     def ending(self, n: int) -> np.ndarray:
         """Places at which a sequence of ``n`` words of one document ends."""
@@ -167,40 +167,74 @@ def _sequence_buckets(taught: DataFrame) -> np.ndarray:
     return _full_buckets(taught.mapInArrow(counted, "block long, gaps binary, counts binary"), LEAST)
 
 
-def frequent_sequences(taught: DataFrame) -> DataFrame:
-    """Sequences of two to four words that occur ``LEAST`` times or more.
+def _merged(sequence: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """Each sequence once, in order, with its other values; the last ones are counts and added up."""
+    order = np.argsort(sequence)
+    sequence = sequence[order]
+    first = np.flatnonzero(np.append(True, sequence[1:] != sequence[:-1])) if len(order) else order
+    return [sequence[first], *(x[order[first]] for x in more[:-1]), np.add.reduceat(more[-1][order], first, dtype=more[-1].dtype) if len(order) else more[-1]]
 
-    Returns length, sequence, context (all but the last word), suffix (all but the first) and n.
+
+#: What is sent of a sequence, its context, length and occurrences.
+SENT = (np.uint64, np.uint64, np.uint8, np.uint32)
+
+
+def frequent_sequences(taught: DataFrame, tokens: int) -> DataFrame:
+    """Sequences of two to four words that occur ``LEAST`` times or more, among about ``tokens`` words.
+
+    Returns length, sequence, context (all but the last word), last (the last word) and n. Tasks send what they
+    counted packed by range of hashes, and each range is added up on its own.
     """
-    full = _sequence_buckets(taught)
-    names = ["length", "sequence", "context", "suffix", "n"]
+    full, ranges = _sequence_buckets(taught), tokens // 500_000 + 1
 
     def counted(batches):
         held, size = [], 0
 
-        def merged():
-            length, sequence, context, suffix, n = (np.concatenate(c) for c in zip(*held))
-            sequence, first, place = np.unique(sequence, return_index=True, return_inverse=True)
-            return length[first], sequence, context[first], suffix[first], np.bincount(place, n, len(sequence)).astype(np.int64)
+        def packed():
+            columns = _merged(*(np.concatenate(c) for c in zip(*held)))
+            place = (columns[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+            rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(first, np.append(first[1:], len(place)))]
+            yield pa.RecordBatch.from_arrays([pa.array(place[first].astype(np.int64)), pa.array(rows, pa.binary())], names=["range", "packed"])
 
         for pack in packs(batches, "doc_id", "text"):
             s = Sequences([text for _, text in pack])
             for n in range(2, LONGEST + 1):
                 at = s.ending(n)
                 at = at[_marked(full, s.hashes[n - 1][at])]
-                held.append((np.full(len(at), n), s.hashes[n - 1][at], s.hashes[n - 2][at - 1], s.hashes[n - 2][at], np.ones(len(at))))
+                held.append([x.astype(t) for x, t in zip((s.hashes[n - 1][at], s.hashes[n - 2][at - 1], np.full(len(at), n), np.ones(len(at))), SENT)])
                 size += len(at)
-            if size > 1_000_000:
-                held = [merged()]
-                size = len(held[0][0])
-                if size > 700_000:
-                    yield _batch(names, *held[0])
-                    held, size = [], 0
+            if size > 2_000_000:
+                yield from packed()
+                held, size = [], 0
+        if size:
+            yield from packed()
+
+    def summed(batches):
+        place, held = None, []
+
+        def added():
+            sequence, context, length, n = _merged(*(np.concatenate(c) for c in zip(*held)))
+            often = n >= LEAST
+            return _batch(["length", "sequence", "context", "last", "n"], length[often].astype(np.int64), sequence[often], context[often],
+                          (sequence - context * STEP)[often], n[often].astype(np.int64))
+
+        for batch in batches:
+            for at, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if at != place and held:
+                    yield added()
+                    held = []
+                count, start, place = len(data) // sum(np.dtype(t).itemsize for t in SENT), 0, at
+                columns = []
+                for t in SENT:
+                    columns.append(np.frombuffer(data, t, count, start))
+                    start += columns[-1].nbytes
+                held.append(columns)
         if held:
-            yield _batch(names, *merged())
+            yield added()
 
-    return taught.mapInArrow(counted, "length long, sequence long, context long, suffix long, n long") \
-        .groupBy("sequence", "length", "context", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
+    return taught.mapInArrow(counted, "range long, packed binary").repartition(ranges // 4 + 1, "range").sortWithinPartitions("range") \
+        .mapInArrow(summed, "length long, sequence long, context long, last long, n long")
 
 
 def grown_tree(tables: Scratch, words: DataFrame, sequences: DataFrame, weight: float, evidence: float) -> DataFrame:
@@ -209,11 +243,12 @@ def grown_tree(tables: Scratch, words: DataFrame, sequences: DataFrame, weight:
     ``words`` has the hash, occurrences and probability of single words. Every occurrence of a kept context
     adds what escapes it, every frequent word after one replaces that by its own probability there.
     """
-    known, gains = words, []
+    # what follows the first word of a sequence is found by what follows that of its context, and the last word
+    known, gains = words.select("hash", "n", "p", F.lit(0).alias("context"), F.col("hash").alias("last"), F.lit(0).alias("suffix")), []
     for length in range(2, LONGEST + 1):
         rows = sequences.filter(F.col("length") == length) \
-            .join(known.select(F.col("hash").alias("suffix"), F.col("p").alias("below")), "suffix") \
-            .join(known.select(F.col("hash").alias("context"), F.col("n").alias("total")), "context") \
+            .join(known.select(F.col("hash").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("within")), "context") \
+            .join(known.select(F.col("context").alias("within"), "last", F.col("hash").alias("suffix"), F.col("p").alias("below")), ["within", "last"]) \
             .withColumn("p", (F.col("n") + weight * F.col("below")) / (F.col("total") + weight))
         rest = lambda p: F.greatest(1 - F.sum(p), F.lit(1e-9))
         states = rows.groupBy("context", "total").agg(rest("p").alias("rest"), rest("below").alias("rest_below"),
@@ -221,12 +256,13 @@ def grown_tree(tables: Scratch, words: DataFrame, sequences: DataFrame, weight:
             .filter(F.col("total") * (F.col("apart") + F.col("rest") * F.log(F.col("rest") / F.col("rest_below"))) >= evidence) \
             .select("context", F.col("total").alias("n"), F.log10(F.col("rest") / F.col("rest_below")).alias("escape"))
         states = tables.keep(f"states-{length}", states)
-        rows = tables.keep(f"sequences-{length}", rows.select("sequence", "context", "n", "p", "below")
+        rows = tables.keep(f"sequences-{length}", rows.select("sequence", "context", "last", "suffix", "n", "p", "below")
                            .join(states.select("context", "escape"), "context", "left"))
         gains += [states.select(F.col("context").alias("hash"), "n", F.col("escape").alias("gain")),
                   rows.filter("escape is not null").select(F.col("sequence").alias("hash"), "n",
                                                            (F.log10(F.col("p") / F.col("below")) - F.col("escape")).alias("gain"))]
-        known = rows.select(F.col("sequence").alias("hash"), "n", F.when(F.col("escape").isNull(), F.col("below")).otherwise(F.col("p")).alias("p"))
+        known = rows.select(F.col("sequence").alias("hash"), "n", F.when(F.col("escape").isNull(), F.col("below")).otherwise(F.col("p")).alias("p"),
+                            "context", "last", "suffix")
     every = gains[0]
     for more in gains[1:]:
         every = every.unionByName(more)
@@ -265,7 +301,7 @@ def score_texts(documents: DataFrame, learn: Column, share: float = 4e-6, weight
     top_words, top_counts = top.word.to_numpy(np.int64).view(np.uint64), top.trained.to_numpy(float)
     single = words.select(F.col("word").alias("hash"), F.col("trained").alias("n"), ((F.col("trained") + 1) / unit).alias("p"))
     start = documents.sparkSession.range(1).select(F.lit(int(START)).cast("long").alias("hash"), F.lit(ends).cast("long").alias("n"), F.lit(1.0).alias("p"))
-    sequences = tables.keep("sequences", frequent_sequences(texts.filter("taught")))
+    sequences = tables.keep("sequences", frequent_sequences(texts.filter("taught"), trained))
     tree = grown_tree(tables, single.unionByName(start), sequences, weight, evidence)
     often = F.col("n") >= share * trained
     top = tree.filter(often).toPandas()

@@ -3,6 +3,9 @@
 Only documents carry labels. Each sentence gets a probability of being offensive; a document is
 toxic unless all its sentences are harmless: 1 - product(1 - p). Fitting that noisy-or to the
 document labels teaches the sentence scores, which then also point at the offending sentences.
+
+A word counts as itself and by its first letters, so that inflected and compound forms of an insult, as
+common in German or Spanish, teach and betray one another.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from allelix.llm.text import Remembered, gathered, records
 
 BUCKETS = 1 << 18
+#: Bytes of the beginnings by which a word counts, besides itself.
+STEMS = (4, 5)
 #: ASCII letters lower-cased; sentence ends become line feeds, other punctuation spaces; all else as it is.
 SIGNS = bytes(10 if c in b".!?\n" else c + 32 if 65 <= c <= 90 else 32 if c < 128 and not chr(c).isalnum() else c
               for c in range(256))
@@ -30,30 +35,50 @@ def sentences(text: str) -> list[tuple[int, int, list[bytes]]]:
     return found
 
 
-def bucket(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) % BUCKETS
-
-
-def fit(bags: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 30, rate: float = 0.3,
-        decay: float = 2e-5, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Word weights and bias of the sentence scores, fitted to document labels by AdaGrad."""
-    weights, seen, bias, bias_seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6), -5.0, 1e-6
-    order = np.random.default_rng(seed)
-    for _ in range(rounds):
-        for d in order.permutation(len(bags)):
-            if not bags[d]:
-                continue
-            words = np.concatenate(bags[d])
-            starts = np.cumsum([0] + [len(s) for s in bags[d][:-1]])
-            p = 1 / (1 + np.exp(-np.clip(bias + np.add.reduceat(weights[words], starts), -30, 30)))
-            toxic = 1 - np.exp(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())
-            slope = -p * (1 - toxic) / max(toxic, 1e-9) if labels[d] else p
-            step = np.repeat(slope, np.diff(np.append(starts, len(words)))) + decay * weights[words]
-            np.add.at(seen, words, step * step)
-            np.add.at(weights, words, -rate * step / np.sqrt(seen[words]))
-            bias_seen += slope.sum() ** 2
-            bias -= rate * slope.sum() / np.sqrt(bias_seen)
-    return weights, bias
+def buckets(word: bytes) -> list[int]:
+    """The places of a word's weights: its own and those of its beginnings."""
+    return [xxhash.xxh64_intdigest(x) % BUCKETS for x in (word, *(b"%d:" % n + word[:n] for n in STEMS if len(word) >= n))]
+
+
+def telling(words: np.ndarray, documents: np.ndarray, labels: np.ndarray, evidence: float = 12.0) -> np.ndarray:
+    """The words that more of the toxic documents have than of the others, by a likelihood-ratio test."""
+    pairs = np.unique(documents.astype(np.int64) * BUCKETS + words)
+    owner, word = labels[pairs // BUCKETS], pairs % BUCKETS
+    bad, fine = np.bincount(word, owner, BUCKETS), np.bincount(word, 1 - owner, BUCKETS)
+    share, both = labels.mean(), np.maximum(bad + fine, 1)
+    gain = lambda part, expected: part * np.log(np.maximum(part, 1e-9) / np.maximum(expected, 1e-9))
+    ratio = 2 * (gain(bad, both * share) + gain(fine, both * (1 - share)))
+    return np.flatnonzero((ratio >= evidence) & (bad > both * share))
+
+
+def fit(bags: list[list[np.ndarray]], labels: np.ndarray, rounds: int = 400, rate: float = 0.1,
+        decay: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Word weights and bias of the sentence scores, fitted to document labels by gradient steps over all documents.
+
+    Only ``telling`` words get a weight, so that what merely stands near an insult doesn't.
+    """
+    sizes = np.array([len(bag) for bag in bags])
+    document, sentence = np.repeat(np.arange(len(bags)), sizes), np.repeat(np.arange(sizes.sum()), [len(s) for bag in bags for s in bag])
+    words = np.concatenate([np.empty(0, np.int64), *(s for bag in bags for s in bag)])
+    kept = telling(words, document[sentence], labels)
+    used = np.isin(words, kept)
+    place, (spoken, sentence) = np.searchsorted(kept, words[used]), np.unique(sentence[used], return_inverse=True)
+    document, count = document[spoken], len(bags)
+    plain = sizes - np.bincount(document, minlength=count)  # sentences without telling words all score the same
+    x, mean, spread = np.append(np.zeros(len(kept)), -6.0), np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
+    for turn in range(1, rounds + 1):
+        z = np.append(x[-1] + np.bincount(sentence, x[place], len(document)), x[-1])
+        p = np.minimum(1 / (1 + np.exp(-np.clip(z, -30, 30))), 1 - 1e-12)
+        toxic = -np.expm1(np.bincount(document, np.log1p(-p[:-1]), count) + plain * np.log1p(-p[-1]))
+        change = np.where(labels, -(1 - toxic) / np.maximum(toxic, 1e-9), 1.0)
+        slope = p[:-1] * change[document]
+        step = np.append(np.bincount(place, slope[sentence], len(kept)), slope.sum() + p[-1] * (plain * change).sum()) / count
+        step[:-1] += decay * x[:-1]
+        mean, spread = 0.9 * mean + 0.1 * step, 0.99 * spread + 0.01 * step * step
+        x -= rate * mean / (1 - 0.9 ** turn) / (np.sqrt(spread / (1 - 0.99 ** turn)) + 1e-9)
+    weights = np.zeros(BUCKETS)
+    weights[kept] = x[:-1]
+    return weights, float(x[-1])
 
 
 def within(rows: list[tuple[int, int, int]], most: int) -> list[tuple[int, int]]:
@@ -77,19 +102,19 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int =
           sample_words: int = 4_000_000) -> tuple[np.ndarray, float]:
     """Fit on at most ``sample`` labelled documents chosen by the hash of their id, about ``sample_words`` words in all.
 
-    Where these have more words, each class keeps the same part of its words, in the order of the hash. ``learn`` says which label rows may be used. Rows without a label teach nothing. Without both
-    classes the model is its prior: every sentence is harmless.
+    Where these have more words, each class keeps the same part of its words, in the order of the hash. ``learn`` says
+    which label rows may be used. Rows without a label teach nothing. Without both classes the model is its prior: every sentence is harmless.
     """
     chosen = (labels.filter(learn & F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
               .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample))
     schema = pa.schema([("toxic", pa.int32()), ("words", pa.binary())])
 
     def bagged(batches):
-        known = Remembered(bucket)
+        known = Remembered(buckets)
 
         def rows():
             for text, toxic in records(batches, "text", "toxic"):
-                parts = [np.fromiter({known[w] for w in words}, np.uint32) for _, _, words in sentences(text or "")]
+                parts = [np.array([x for w in set(words) for x in known[w]], np.uint32) for _, _, words in sentences(text or "")]
                 packed = b"".join(np.uint32(len(p)).tobytes() + p.tobytes() for p in parts)
                 yield len(packed), (toxic, packed)
 
@@ -124,7 +149,7 @@ class Judge:
     def ready(self) -> Judge:
         table = np.zeros(BUCKETS)
         table[self.used] = self.values
-        self.weight = Remembered(lambda word: float(table[bucket(word)]))
+        self.weight = Remembered(lambda word: float(table[buckets(word)].sum()))
         return self
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, list[bytes]]], np.ndarray]:
