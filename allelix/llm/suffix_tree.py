@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from allelix.llm.text import LOWER, STEP, Scratch, packs, word_hashes
+from allelix.llm.text import LOWER, STEP, Scratch, forget_shuffles, packs, word_hashes
 
 #: Longest sequence: a context of three words and the next.
 LONGEST = 4
@@ -186,6 +186,7 @@ def frequent_sequences(taught: DataFrame, tokens: int) -> DataFrame:
     counted packed by range of hashes, and each range is added up on its own.
     """
     full, ranges = _sequence_buckets(taught), tokens // 500_000 + 1
+    forget_shuffles(taught.sparkSession)
 
     def counted(batches):
         held, size = [], 0
@@ -204,7 +205,7 @@ def frequent_sequences(taught: DataFrame, tokens: int) -> DataFrame:
                 at = at[_marked(full, s.hashes[n - 1][at])]
                 held.append([x.astype(t) for x, t in zip((s.hashes[n - 1][at], s.hashes[n - 2][at - 1], np.full(len(at), n), np.ones(len(at))), SENT)])
                 size += len(at)
-            if size > 2_000_000:
+            if size > 4_000_000:
                 yield from packed()
                 held, size = [], 0
         if size:
@@ -281,7 +282,7 @@ def _held_buckets(hashes: DataFrame) -> np.ndarray:
     return _full_buckets(hashes.mapInArrow(listed, "block long, gaps binary, counts binary"), 1)
 
 
-def score_texts(documents: DataFrame, learn: Column, share: float = 4e-6, weight: float = 2.0, evidence: float = 12.0) -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, share: float = 5e-7, weight: float = 2.0, evidence: float = 12.0) -> DataFrame:
     """Score every whole text with a tree and with single-word counts learned from the rows that ``learn`` selects.
 
     Tokens are the words, ASCII case aside, and one end. Words and sequences that make up ``share`` of all
@@ -302,6 +303,7 @@ def score_texts(documents: DataFrame, learn: Column, share: float = 4e-6, weight
     single = words.select(F.col("word").alias("hash"), F.col("trained").alias("n"), ((F.col("trained") + 1) / unit).alias("p"))
     start = documents.sparkSession.range(1).select(F.lit(int(START)).cast("long").alias("hash"), F.lit(ends).cast("long").alias("n"), F.lit(1.0).alias("p"))
     sequences = tables.keep("sequences", frequent_sequences(texts.filter("taught"), trained))
+    tables.drop()
     tree = grown_tree(tables, single.unionByName(start), sequences, weight, evidence)
     often = F.col("n") >= share * trained
     top = tree.filter(often).toPandas()

@@ -144,6 +144,12 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return Scratch(spark, purpose).keep("table", df)
 
 
+def forget_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that nothing refers to any more."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 class Scratch:
     """Tables that one job writes below the shared checkpoint folder and drops when it is done with them."""
 
@@ -157,10 +163,9 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
-        """Delete tables written by ``keep``, and let Spark delete the shuffle files of steps that nothing refers to."""
+        """Delete tables written by ``keep``, and the shuffle files of finished steps."""
         context = self.spark.sparkContext
         for name in names:
             path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-        gc.collect()
-        context._jvm.System.gc()
+        forget_shuffles(self.spark)
