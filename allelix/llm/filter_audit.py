@@ -56,12 +56,12 @@ def removals(failing: DataFrame, filters: str, tables: Scratch) -> DataFrame:
     for size in range(len(filters)):
         steps = tables.keep(f"steps-{size}", left.withColumn("filter", F.explode(F.array(*map(F.lit, filters))))
                             .filter(~F.contains("after", "filter")))
-        removed.append(steps.join(ids, ["doc_id", "filter"], "left_semi").groupBy("part", "after", "filter")
-                       .agg(F.count("*").alias("removed"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic")))
+        removed.append(tables.keep(f"removed-{size}", steps.join(ids, ["doc_id", "filter"], "left_semi").groupBy("part", "after", "filter")
+                                   .agg(F.count("*").alias("removed"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))))
         # letters are added in order only, so each set of filters is reached once
         left = steps.filter(F.col("filter") > F.right("after", F.lit(1))).join(ids, ["doc_id", "filter"], "left_anti") \
             .select("doc_id", "part", "good", "toxic", F.concat("after", "filter").alias("after"))
-    return tables.keep("removed", reduce(DataFrame.unionByName, removed))
+    return reduce(DataFrame.unionByName, removed)
 
 
 def audit_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
