@@ -57,20 +57,25 @@ def persist_assessments(spark: SparkSession, folder: str, store_root: str | None
 
 
 def publish_runs(store: TableStore, runs: DataFrame, assessments: DataFrame, alternatives: DataFrame) -> DataFrame:
-    """Bring the community runs and alternatives up to date; returns the community runs.
+    """Bring the community runs, alternatives and variant lines up to date; returns the community runs.
 
     Alternatives and assessments may arrive after their run was published: alternatives are told
-    apart by their own id, and a run whose published row differs by now is published anew. A job
-    that stops halfway is made good by the next one.
+    apart by their own id, and runs whose published rows differ by now are replaced in one step. Variant
+    lines are published where the store keeps them. A job that stops halfway is made good by the next one.
     """
     community = entities.community_runs(runs, assessments)
     stored = store.read("community_runs")
     outdated = stored.join(community.select("run_id"), "run_id", "left_semi").exceptAll(
         store.conformed(community, "community_runs")).select("run_id").distinct()
     if not outdated.isEmpty():
-        store.purge("community_runs", outdated)
+        both = stored.withColumn("_new", F.lit(False)).unionByName(store.conformed(community, "community_runs").withColumn("_new", F.lit(True)))
+        marked = both.join(outdated.withColumn("_outdated", F.lit(True)), "run_id", "left")
+        store.replace("community_runs", marked.where(F.col("_new") == F.col("_outdated").isNotNull()).select(stored.columns))
     store.append_new(community, "community_runs", ["run_id"])
     store.append_new(alternatives, "community_alternatives", ["run_id", "alternative_id"])
+    if store.exists("run_variants"):
+        lines = store.read("run_variants").withColumn("run_variant_id", F.xxhash64("run_id", "line_no"))
+        publish_variants(store, runs, lines)
     return community
 
 
@@ -81,7 +86,7 @@ def sync_community(spark: SparkSession, folder: str, store_root: str | None = No
 
 def publish_variants(store: TableStore, runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Append stored variant lines that are not published yet; returns the community table."""
-    store.append_new(entities.community_variants(runs, lines), "community_variants", ["run_variant_id"])
+    store.append_new(entities.community_variants(runs, lines), "community_variants", ["run_id", "run_variant_id"])
     return store.read("community_variants")
 
 

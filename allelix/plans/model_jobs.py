@@ -30,6 +30,7 @@ ENHANCED_MEMBERS = ["xgb", "gb", "forest", "logistic", "svm", "mlp"]
 SCORING_MODELS = {"ensemble": "ensemble", "default": "ensemble", "xgb": "xgb"}
 
 _trained: dict[tuple, tuple[Bundle, DataFrame, str]] = {}
+_enhanced: dict[tuple, tuple[DataFrame, str]] = {}
 
 
 def _training_key(spark: SparkSession, kind: str, *tables: DataFrame) -> tuple:
@@ -286,35 +287,62 @@ def score_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enhanced six-member ensemble
 
-def train_enhanced(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Six members, 5-fold CV on the training part, best four in a soft vote; saved to ``out_dir``."""
-    t = Tables(spark, folder)
+def train_enhanced(spark: SparkSession, folder: str, out_dir: str, members: list[str] | None = None) -> DataFrame:
+    """All ``members`` (six by default), 5-fold CV on the training part, best four in a soft vote; saved to ``out_dir``.
+
+    The saved model starts with the drug encoder and the scaler, so it scores prescriptions as they come.
+    """
+    t, members = Tables(spark, folder), members or ENHANCED_MEMBERS
     table, info = training.enhanced_training_features(t.prescriptions, t.variant_calls, t.gene_drug_knowledge)
     keyed = training.stable_row_key(table)
     split = serving.stratified_split(keyed, "target", "row_key", 0.2, 42).cache()
     features = training.ENHANCED_FEATURES
     try:
         train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-        cv = cross_validate(train.drop("split"), features, ENHANCED_MEMBERS, k=5, seed=42, label="target",
+        cv = cross_validate(train.drop("split"), features, members, k=5, seed=42, label="target",
                             key="row_key").cache()
         means = {r.model: r.mean for r in cv.groupBy("model").agg(F.avg("auc").alias("mean")).collect()}
-        chosen = [r.model for r in select_top_models(cv, ENHANCED_MEMBERS, 4).orderBy("rank").collect()]
-        bundle = fit_bundle(train, features, ENHANCED_MEMBERS, "target")
-        scored = score(bundle, test, chosen)
-        cols = {m: f"p_{m}" for m in ENHANCED_MEMBERS} | {"ensemble": "vote"}
+        chosen = [r.model for r in select_top_models(cv, members, 4).orderBy("rank").collect()]
+        bundle = fit_bundle(train.drop("drug_name_encoded"), features, members, "target", prepare=[training.drug_encoder(t.prescriptions)])
+        scored = score(bundle, test.drop("drug_name_encoded"), chosen)
+        cols = {m: f"p_{m}" for m in members} | {"ensemble": "vote"}
         metrics = _test_metrics(scored, "target", cols)
     finally:
         split.unpersist()
-    vocab = [r.drug_name for r in training.encode_drug(t.prescriptions).orderBy("drug_index").collect()]
-    bundle.metadata = {"trained_at": _now(), "selected": chosen, "cv_auc": means, "drug_vocabulary": vocab,
+    bundle.metadata = {"trained_at": _now(), "selected": chosen, "cv_auc": means,
                        "metrics": {k: {"test_auc": a, "test_accuracy": c} for k, (a, c) in metrics.items()},
                        "fallback_label": info.fallback_used}
     save_bundle(spark, subset(bundle, chosen), out_dir)
-    rows = [(m, means.get(m), metrics[m][0], metrics[m][1], m in chosen) for m in ENHANCED_MEMBERS]
+    rows = [(m, means.get(m), metrics[m][0], metrics[m][1], m in chosen) for m in members]
     rows.append(("ensemble", None, metrics["ensemble"][0], metrics["ensemble"][1], True))
     return spark.createDataFrame(rows, "model string, cv_auc double, test_auc double, test_accuracy double, "
                                        "selected boolean")
 
 
 def train_enhanced_ensemble(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return train_enhanced(spark, folder, out_dir or fresh_dir(spark, "enhanced_model"))
+    return enhanced_model(spark, folder, out_dir)[0]
+
+
+def enhanced_model(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Metrics and path of the enhanced ensemble trained on a folder's tables, once per session unless ``out_dir`` is given."""
+    t = Tables(spark, folder)
+    key = _training_key(spark, "enhanced", t.prescriptions, t.variant_calls, t.gene_drug_knowledge)
+    if key not in _enhanced or out_dir:
+        path = out_dir or fresh_dir(spark, "enhanced_model")
+        _enhanced[key] = (train_enhanced(spark, folder, path), path)
+    return _enhanced[key]
+
+
+def score_with_enhanced(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Every prescription, labelled or not, scored with the ensemble saved at ``model_path``; without one this fails."""
+    t = Tables(spark, folder)
+    rows = training.enhanced_rows(t.prescriptions, t.variant_calls, t.gene_drug_knowledge)
+    s = score(load_bundle(spark, model_path), rows).withColumnRenamed("vote", "probability")
+    return s.select("upload_id", "drug_name", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"),
+                    level_from_probability("probability").alias("risk_level"),
+                    confidence_band("probability").alias("confidence_band"))
+
+
+def score_enhanced_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """All prescriptions scored with the enhanced ensemble that this session saved for the folder's tables."""
+    return score_with_enhanced(spark, folder, enhanced_model(spark, folder)[1])

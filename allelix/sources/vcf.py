@@ -17,7 +17,7 @@ rejected and never fails its request.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allelix.functions.info import (GENE_KEYS, IMPACT_KEYS, INTERACTION_KEYS, SIGNIFICANCE_KEYS,
@@ -70,25 +70,34 @@ def vcf_line_array(content: str | Column = "vcf_content", strict: bool = False)
     return F.filter(parsed, lambda x: x["is_data"])
 
 
+def numbered_lines(spark, paths: str | list[str]) -> DataFrame:
+    """file_name, line_no (from 1) and text of every line of text files, also of files that many tasks read.
+
+    A first pass counts the lines of each split. Within a split, lines are numbered in reading order; the
+    lines of the file's earlier splits are added. Only the counts, one row for each split, are exchanged.
+    """
+    m, split = F.col("_metadata"), ["file_path", "file_block_start"]
+    rows = spark.read.option("lineSep", "\n").text(paths).select(
+        "value", m["file_name"].alias("file_name"), *(m[c].alias(c) for c in split), F.monotonically_increasing_id().alias("row"))
+    before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy(*split).agg(F.min("row").alias("first"), F.count("*").alias("n")) \
+        .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    text = F.when(F.col("value").endswith("\r"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(F.col("value"))
+    return rows.join(splits, split).select(
+        "file_name", (F.col("row") - F.col("first") + F.col("before") + 1).cast("int").alias("line_no"), text.alias("text"))
+
+
 def read_vcf_files(spark, paths: str | list[str], strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(variants, rejects)`` of VCF files on storage, one upload per file (the file stem).
+    """``(variants, rejects)`` of VCF files on storage, one upload per file (the file stem), with line numbers.
 
-    Files are read line by line (``text`` source, splittable when
-    uncompressed), so a whole-genome file is spread over many tasks; the same
-    line rules apply as for VCF text held in a column. Line numbers are not
-    kept: a split line scan has no row position.
+    Uncompressed files are split, so a whole-genome file is spread over many tasks; the same line rules apply
+    as for VCF text held in a column.
     """
-    lines = spark.read.text(paths).select(
-        F.substring_index(F.substring_index(F.col("_metadata.file_name"), "/", -1), ".", 1).alias("upload_id"),
-        F.when(F.col("value").endswith(F.lit("\r")), F.expr("substr(value, 1, length(value) - 1)"))
-        .otherwise(F.col("value")).alias("text"))
-    parsed = lines.select("upload_id", _parse_struct(
-        F.struct(F.lit(None).cast("int").alias("line_no"), F.col("text").alias("text"),
-                 F.split(F.col("text"), "\t").alias("f")), strict).alias("l")).where(F.col("l.is_data"))
-    variants = parsed.where(F.col("l.position").isNotNull()).select(
-        "upload_id", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS])
-    rejects = parsed.where(F.col("l.position").isNull()).select(
-        "upload_id", F.col("l.text").alias("text"), F.lit(NOT_AN_INTEGER).alias("reason"))
+    line = F.struct("line_no", "text", F.split("text", "\t").alias("f"))
+    parsed = numbered_lines(spark, paths).select("file_name", _parse_struct(line, strict).alias("l")).where("l.is_data") \
+        .withColumn("upload_id", F.substring_index("file_name", ".", 1))
+    variants = parsed.where("l.position is not null").select("upload_id", "l.line_no", *[F.col("l." + c).alias(c) for c in VARIANT_FIELDS])
+    rejects = parsed.where("l.position is null").select("upload_id", "file_name", "l.line_no", "l.text", F.lit(NOT_AN_INTEGER).alias("reason"))
     return variants, rejects
 
 
