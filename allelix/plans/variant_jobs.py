@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allelix.operators import training, variants
+from allelix.operators import associations, training, variants
 from allelix.sources.tables import Tables
 
 
@@ -63,6 +63,15 @@ def enhanced_training_features(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def variant_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return associations.variant_frequencies(Tables(spark, folder).variant_calls)
+
+
+def gene_outcome_association(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return associations.gene_outcome_association(t.prescriptions, t.variant_calls)
+
+
 def gene_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return variants.gene_hotspots(Tables(spark, folder).variant_calls)
 

@@ -57,5 +57,6 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 def assert_same(df, con, sql: str) -> None:
     a, b = rows_of_spark(df), rows_of_sql(con, sql)
     assert len(a) == len(b), f"{len(a)} spark rows vs {len(b)} duckdb rows"
-    missing = [r for r in a if r not in set(b)][:3]
+    known = set(b)
+    missing = [r for r in a if r not in known][:3]
     assert a == b, f"rows differ, e.g. {missing}"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from allelix.operators import assessment, audit, entities, runs, serving, training, uploads, variants
+from allelix.operators import associations, assessment, audit, entities, runs, serving, training, uploads, variants
 from allelix.plans import assessment_jobs, entity_jobs, run_reports, serving_jobs, upload_jobs, variant_jobs
 from allelix.sources import vcf
 from allelix.sources.tables import Tables
@@ -44,6 +44,8 @@ CASES = [
     (variant_jobs.gene_interaction_stats, variants.GENE_INTERACTION_STATS_SQL),
     (variant_jobs.global_interaction_counts, variants.GLOBAL_INTERACTION_COUNTS_SQL),
     (variant_jobs.upload_interactions, variants.UPLOAD_INTERACTIONS_SQL),
+    (variant_jobs.variant_frequencies, associations.VARIANT_FREQUENCIES_SQL),
+    (variant_jobs.gene_outcome_association, associations.GENE_OUTCOME_ASSOCIATION_SQL),
     (variant_jobs.gene_hotspots, variants.GENE_HOTSPOTS_SQL),
     (variant_jobs.drug_interaction_mentions, variants.DRUG_INTERACTION_MENTIONS_SQL),
     (variant_jobs.encode_drug, training.ENCODE_DRUG_SQL),
