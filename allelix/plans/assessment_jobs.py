@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelix.operators import assessment as ops
+from allelix.operators import knowledge
 from allelix.session import fresh_dir
 from allelix.sources.tables import Tables, spread
 from allelix.sources.vcf import NOT_AN_INTEGER, VARIANT_FIELDS, data_lines
@@ -66,6 +67,13 @@ def assess_requests_enhanced(spark: SparkSession, folder: str, out_dir: str | No
     return ops.enhanced_assessments(_parsed_once(spark, folder, out_dir, "assess_requests_enhanced"))
 
 
+def assess_requests_by_knowledge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Requests assessed by all genes that the knowledge table links to their drug; texts are parsed once and stored."""
+    path = f"{out_dir or fresh_dir(spark, 'assess_requests_by_knowledge')}/parsed_lines"
+    knowledge.requests_with_lines(_requests(spark, folder)).write.parquet(path)
+    return knowledge.assess_by_knowledge(spark.read.parquet(path), Tables(spark, folder).gene_drug_knowledge)
+
+
 def drug_panel_per_request(spark: SparkSession, folder: str) -> DataFrame:
     return ops.drug_panel(_requests(spark, folder))
 

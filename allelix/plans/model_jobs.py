@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from allelix.functions.levels import (band_confidence, confidence_band, level_from_probability, level_from_score,
                                       mean_as_double, round_half_up_4)
-from allelix.ml.members import rounds_to_keep
+from allelix.ml.members import first_rounds, rounds_to_keep
 from allelix.ml.bundle import Bundle, fit_bundle, load_bundle, save_bundle, score, subset
 from allelix.ml.cv import cross_validate
 from allelix.ml.evaluation import accuracy, exact_auc
+from allelix.ml.registry import ModelRegistry
 from allelix.ml.selection import select_top_models
 from allelix.operators import assessment, serving, training
 from allelix.session import fresh_dir
@@ -201,6 +202,23 @@ def _baseline_parts(spark: SparkSession, folder: str):
     return t, raw
 
 
+def _with_validation(train: DataFrame, among: list[str]) -> DataFrame:
+    """Mark a tenth of the rows of each group and target as validation rows."""
+    ranked = serving.rank_within_groups(train, [*among, "target"], "row_key", 7)
+    return ranked.withColumn("is_validation", F.col("_rank") <= F.floor(F.col("_m") * 0.1 + 0.5)).drop("_rank", "_m")
+
+
+def _fit_checked(train: DataFrame, features: list[str], featurizer) -> Bundle:
+    """Boosted trees on the training rows, cut back to the best round on those that are marked ``is_validation``."""
+    validation = train.where("is_validation")
+    bundle = fit_bundle(train.where("NOT is_validation"), features, ["boosted"], "target", prepare=[featurizer], sampling=True)
+    if not validation.isEmpty():
+        *base, trees = bundle.model.stages
+        checked = PipelineModel(stages=base).transform(validation).withColumn("label", F.col("target").cast("double"))
+        bundle.model = PipelineModel(stages=[*base, first_rounds(trees, rounds_to_keep(trees.evaluateEachIteration(checked)))])
+    return bundle
+
+
 def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bundle, DataFrame]:
     """Boosted trees on the baseline table with early stopping and 3-fold CV; saved to ``out_dir``."""
     t, raw = _baseline_parts(spark, folder)
@@ -213,23 +231,11 @@ def train_baseline(spark: SparkSession, folder: str, out_dir: str) -> tuple[Bund
     labelled, info = training.derive_target(rows)
     keyed = training.stable_row_key(labelled)
     split = serving.stratified_split(keyed, "target", "row_key", 0.2, 42)
-    split = serving.rank_within_groups(split, ["split", "target"], "row_key", 7)
-    split = split.withColumn("is_validation", (F.col("split") == "train") &
-                             (F.col("_rank") <= F.floor(F.col("_m") * 0.1 + 0.5))).drop("_rank", "_m").cache()
+    split = _with_validation(split, ["split"]).cache()
     features = training.baseline_feature_order(len(drugs))
     try:
         train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-        fitting, validation = train.where(~F.col("is_validation")), train.where("is_validation")
-
-        def fit(rounds):
-            return fit_bundle(fitting, features, ["boosted"], "target", prepare=[featurizer], sampling=True, rounds=rounds)
-
-        bundle = fit(100)
-        *base, trees = bundle.model.stages
-        checked = PipelineModel(stages=base).transform(validation).withColumn("label", F.col("target").cast("double"))
-        kept = rounds_to_keep(trees.evaluateEachIteration(checked)) if not validation.isEmpty() else 100
-        if kept < 100:
-            bundle = fit(kept)
+        bundle = _fit_checked(train, features, featurizer)
         metrics = _test_metrics(score(bundle, test), "target", {"boosted": "p_boosted"})["boosted"]
 
         cv = cross_validate(train.drop("split", "is_validation"), features, ["boosted"], k=3, seed=42,
@@ -273,9 +279,58 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, position int, importance double")
 
 
-def score_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every prescription scored by the saved baseline model and its fitted feature transform."""
-    bundle, _, _ = baseline_bundle(spark, folder)
+def _fit_until(spark: SparkSession, raw: DataFrame, until: dt.datetime) -> Bundle:
+    """The baseline model of all labelled rows created before ``until``; whatever is fitted sees only these rows."""
+    rows = training.labelled(raw).where(F.col("created_at") < F.lit(until))
+    if rows.isEmpty():
+        raise ValueError(f"no labelled prescriptions before {until}")
+    drugs = [r.drug_name for r in training.top_drug_indicators(rows).orderBy("rank").collect()]
+    largest = rows.agg(F.coalesce(F.max("variant_count"), F.lit(0))).first()[0]
+    labelled, info = training.derive_target(rows)
+    train = _with_validation(training.stable_row_key(labelled), []).cache()
+    try:
+        bundle = _fit_checked(train, training.baseline_feature_order(len(drugs)), training.baseline_featurizer(largest, drugs))
+        bundle.metadata = {"trained_at": _now(), "trained_until": until.isoformat(), "training_rows": train.count(), "top_drugs": drugs,
+                           "max_variant_count": largest, "fallback_label": info.fallback_used, "label_threshold": info.threshold}
+    finally:
+        train.unpersist()
+    return bundle
+
+
+def retrain_baseline(spark: SparkSession, folder: str, registry: ModelRegistry, before: dt.datetime, now: dt.datetime) -> DataFrame:
+    """Train on the prescriptions up to ``now``, and put the better of this model and the one up to ``before`` into use.
+
+    Both are tested on the labelled prescriptions created since ``now``. The new model must have the
+    greater AUC to replace the other. Returns one row per model.
+    """
+    _, raw = _baseline_parts(spark, folder)
+    paths = {name: registry.save(_fit_until(spark, raw, until)) for name, until in (("current", before), ("candidate", now))}
+    test, found = training.labelled(raw).where(F.col("created_at") >= F.lit(now)).cache(), {}
+    try:
+        for name, path in paths.items():
+            bundle = load_bundle(spark, path)
+            positive = F.col("risk_score") > F.lit(bundle.metadata["label_threshold"]) if bundle.metadata["fallback_label"] \
+                else F.col("clinical_outcome") == training.POSITIVE_OUTCOME
+            scored = score(bundle, test.withColumn("target", F.coalesce(positive, F.lit(False)).cast("int")))
+            found[name] = (bundle.metadata["training_rows"], test.count(), *_test_metrics(scored, "target", {"boosted": "p_boosted"})["boosted"])
+    finally:
+        test.unpersist()
+    better = "candidate" if found["candidate"][2] > found["current"][2] else "current"
+    registry.promote(paths[better])
+    return spark.createDataFrame([(name, *values, name == better) for name, values in found.items()],
+                                 "model string, training_rows long, test_rows long, test_auc double, test_accuracy double, promoted boolean")
+
+
+def retrain_baseline_model(spark: SparkSession, folder: str, out_dir: str | None = None, before: str = "2026-01-01T00:00:00+00:00",
+                           now: str = "2026-07-01T00:00:00+00:00") -> DataFrame:
+    """:func:`retrain_baseline` with two times in ISO format and a registry in ``out_dir``."""
+    registry = ModelRegistry(spark, out_dir or fresh_dir(spark, "baseline_registry"))
+    return retrain_baseline(spark, folder, registry, dt.datetime.fromisoformat(before), dt.datetime.fromisoformat(now))
+
+
+def score_prescriptions(spark: SparkSession, folder: str, registry_dir: str | None = None) -> DataFrame:
+    """Every prescription scored by the model in use in a registry, or else by a baseline model trained in this session."""
+    bundle = load_bundle(spark, ModelRegistry(spark, registry_dir).current()) if registry_dir else baseline_bundle(spark, folder)[0]
     _, raw = _baseline_parts(spark, folder)
     s = score(bundle, raw)
     p = F.col("p_boosted")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from allelix.operators import audit
 from allelix.operators import runs as ops
+from allelix.operators import trends
 from allelix.session import fresh_dir
 from allelix.sources.tables import Tables
 
@@ -44,6 +45,13 @@ def drug_summary(spark: SparkSession, folder: str, drug: str | None = None) -> D
     return ops.drug_summary(t.runs, t.run_assessments, drug=drug)
 
 
+def drug_trends_by_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Daily and running figures per drug; the days in the runs table are added to those stored in ``out_dir``."""
+    path = f"{out_dir or fresh_dir(spark, 'drug_trends_by_day')}/drug_days"
+    trends.store_days(Tables(spark, folder).runs, path)
+    return trends.drug_trends(spark, path)
+
+
 def global_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.global_summary(Tables(spark, folder).runs)
 

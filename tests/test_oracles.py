@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from allelix.operators import associations, assessment, audit, entities, runs, serving, training, uploads, variants
+from allelix.operators import associations, assessment, audit, entities, knowledge, runs, serving, training, uploads, variants
 from allelix.plans import assessment_jobs, entity_jobs, run_reports, serving_jobs, upload_jobs, variant_jobs
 from allelix.sources import vcf
 from allelix.sources.tables import Tables
@@ -34,6 +34,7 @@ CASES = [
     (assessment_jobs.assess_requests_enhanced, assessment.ASSESS_REQUESTS_ENHANCED_SQL),
     (assessment_jobs.drug_risk_report, assessment.DRUG_RISK_REPORT_SQL),
     (assessment_jobs.drug_panel_per_request, assessment.DRUG_PANEL_SQL),
+    (assessment_jobs.assess_requests_by_knowledge, knowledge.ASSESS_BY_KNOWLEDGE_SQL),
     (assessment_jobs.run_features, assessment.RUN_FEATURES_SQL),
     (assessment_jobs.count_evidence, assessment.COUNT_EVIDENCE_SQL),
     (assessment_jobs.gene_evidence, assessment.GENE_EVIDENCE_SQL),
