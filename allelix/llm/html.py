@@ -6,7 +6,7 @@ import re
 from html import unescape
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg)\b.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.I | re.S)
+                   r"""|<(/?)([a-z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>=]++|=)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -17,7 +17,7 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
 
     The path names the open tags and, after a dot, the words of their classes, ids and roles. Inline
     tags don't end a block. White space is made single, character references are decoded; comments,
-    scripts, styles and titles are no text. What is cut off at the end of a page is closed there.
+    scripts, styles and titles are no text. A quoted attribute value may contain ``>``. What is cut off at the end of a page is closed there.
     """
     found: list[tuple[str, tuple[str, ...], float]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []

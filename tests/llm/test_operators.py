@@ -160,6 +160,12 @@ def test_character_map(coder):
 def test_main_text(spark):
     html = "<title>t</title><nav><a href=x>menu</a></nav><article><h1>Head</h1><p>One &amp; <b>two</b>.<p>Three</article><div class='ad'>buy</div><footer>© us</footer>"
     assert [b[0] for b in blocks(html)] == ["menu", "Head", "One & two.", "Three", "buy", "© us"]
+
+
+def test_quoted_attributes_may_hold_angle_brackets():
+    assert blocks('<a title="a > b" href=x>link</a>') == [("link", (), 1.0)]
+    assert blocks("<div class = 'ad > x'>t</div>") == [("t", ("div", ".ad", ".x"), 0.0)]
+    assert [b[0] for b in blocks('<p a="b>never closed</p><p c=d>1 < 2')] == ["never closed", "1 < 2"]
     pages = spark.createDataFrame([(1, "u", html), (2, None, None), (3, "v", "<!-- cut")], "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in main_text.extract_main_text(pages, main_text.train_labeller(pages)).collect()}
     assert rows == {1: "Head One & two. Three", 2: "", 3: ""}
