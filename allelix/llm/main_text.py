@@ -6,8 +6,10 @@ blocks of pages, filled with words of the pages at hand, so it is known which bl
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,15 @@ SIGMOID = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def features(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
-    """A vector for each block: hashed tag path, hashed words, and its size, links, signs and place."""
+    """A vector for each block: hashed tag path, hashed words of its whole text, and its size, links, signs and place."""
     out = np.zeros((len(page), PATH + WORDS + OTHER), np.float32)
     for k, (text, path, links) in enumerate(page):
         for x in set(path):
             out[k, zlib.crc32(x.encode()) % PATH] = 1
-        words = text[:2000].lower().split()
-        for x in words[:40]:
-            out[k, PATH + zlib.crc32(x.encode()) % WORDS] += 1 / len(words[:40])
-        out[k, -OTHER:] = (min(len(text), 2000) ** 0.5 / 20, links, k / len(page), text[-1] in ".!?", "©" in text or "·" in text, 1 / len(page))
+        words = text.lower().split()
+        for x, n in Counter(words).items():
+            out[k, PATH + zlib.crc32(x.encode()) % WORDS] += n / len(words)
+        out[k, -OTHER:] = (math.log1p(len(text)) / 4, links, k / len(page), text[-1] in ".!?", "©" in text or "·" in text, 1 / len(page))
     return out
 
 

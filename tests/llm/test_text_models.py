@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from allelix.llm import recompression, suffix_tree, toxicity
+from allelix.llm import main_text, recompression, suffix_tree, toxicity
 
 
 def said(draw, n, words="abcdefgh"):
@@ -52,3 +52,11 @@ def test_repeats_in_short_texts_only(spark):
         frame = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long").coalesce(1)
         assert {r.n_removed for r in recompression.without_repeats(frame).collect()} == {0}
     assert [tuple(r) for r in corpus_pipeline.cut_repeats(spark, frame, "").orderBy("doc_id").collect()] == [tuple(r) for r in frame.collect()]
+
+
+def test_blocks_are_judged_by_their_whole_text():
+    start = "word " * 1000
+    short, other, longer = main_text.features([(start + end, ("html", "body", "p"), 0.0) for end in ("one.", "two.", "one " * 2000 + "one.")])
+    words, size = slice(main_text.PATH, main_text.PATH + main_text.WORDS), -main_text.OTHER
+    assert (short[words] != other[words]).any() and (short[words] != longer[words]).any()
+    assert short[size] < longer[size]
