@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -60,3 +61,19 @@ def test_blocks_are_judged_by_their_whole_text():
     words, size = slice(main_text.PATH, main_text.PATH + main_text.WORDS), -main_text.OTHER
     assert (short[words] != other[words]).any() and (short[words] != longer[words]).any()
     assert short[size] < longer[size]
+
+
+def test_toxicity_training_holds_only_telling_words(spark):
+    """Made-up texts of words that say nothing, but for one."""
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randrange(50_000)}" for _ in range(4000)) + " snark" * (k % 2) for k in range(200)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).localCheckpoint()
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
+    tracemalloc.start()
+    try:
+        weights, _ = toxicity.train(frame, labels, F.lit(True))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert weights[toxicity.buckets(b"snark")].max() > 0 and np.count_nonzero(weights) < 100
+    assert peak < 48 << 20
