@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from allelix.operators.uploads import current_status
 from allelix.plans import entity_jobs
 from allelix.plans.variant_etl import run_etl
-from allelix.session import fresh_dir
+from allelix.session import fresh_dir, many_files
 from allelix.sources.store import TableStore
 from allelix.streaming import jobs
 
@@ -129,3 +129,11 @@ def test_purge_removes_runs_with_all_their_rows(spark):
         assert sorted(r.run_id for r in purge_runs(store, ids).collect()) == [2, 3]
         for table in ("run_assessments", "run_alternatives", "run_variants", "analytics_events"):
             assert sorted(r.run_id for r in store.read(table).collect()) == [2, 9, 9]
+
+
+def test_listing_many_files_takes_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with many_files(spark):
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(key) == before
