@@ -131,6 +131,16 @@ def test_purge_removes_runs_with_all_their_rows(spark):
             assert sorted(r.run_id for r in store.read(table).collect()) == [2, 9, 9]
 
 
+def test_many_small_uploads_share_a_batch(spark):
+    """Made-up lines, one for each of 120 uploads."""
+    work = fresh_dir(spark, "test_small_uploads")
+    lines = spark.range(120).selectExpr("concat('chr1\t', id, '\tA\tT\tCYP2D6\tHIGH\t\tcodeine') AS value")
+    lines.repartition(120).write.text(f"{work}/landing")
+    query = jobs.ingest_stream(spark, f"{work}/landing/*.txt", f"{work}/store", f"{work}/checkpoint")
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert sum(r.variant_rows for r in jobs.ingest_result(spark, f"{work}/store").collect()) == 120
+
+
 def test_listing_many_files_takes_few_tasks(spark):
     key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before = spark.conf.get(key)
