@@ -147,3 +147,16 @@ def test_listing_many_files_takes_few_tasks(spark):
     with many_files(spark):
         assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(key) == before
+
+
+def test_one_landed_file_is_assessed_by_many_tasks(spark):
+    """Made-up requests in one file; each has one variant line."""
+    work, t = fresh_dir(spark, "test_spread"), dt.datetime(2025, 1, 1)
+    schema = ("request_id long, user_id string, drug_name string, vcf_content string, vcf_file_name string, "
+              "metadata string, created_at timestamp")
+    rows = [(i, "u", "codeine", f"chr1\t{i}\t.\tA\tT\t.\t.\tGene=CYP2D6;IMPACT=HIGH", None, None, t) for i in range(200)]
+    requests = spark.createDataFrame(rows, schema)
+    requests.coalesce(1).write.parquet(f"{work}/source")
+    jobs.assess_and_quarantine(spark, f"{work}/source", requests.schema, work, f"{work}/checkpoint")
+    assessed = spark.read.parquet(f"{work}/assessments")
+    assert assessed.count() == 200 and len(assessed.inputFiles()) > 1
