@@ -12,6 +12,7 @@ from allelix.plans import entity_jobs
 from allelix.plans.variant_etl import run_etl
 from allelix.session import fresh_dir, many_files
 from allelix.sources.store import TableStore
+from allelix.sources.variant_files import scan_variant_files
 from allelix.streaming import jobs
 
 RUN_SCHEMA = ("run_id long, user_id string, drug_name string, risk_score decimal(5,4), risk_level string, "
@@ -92,6 +93,16 @@ def test_rerun_of_an_upload_leaves_nothing_old(spark):
     assert sorted(tuple(r) for r in jobs.ingest_result(spark, f"{work}/streamed").collect()) == [("a", 2, 1), ("b", 1, 1), ("c", 1, 1)]
 
 
+def test_both_outputs_of_a_scan_use_lines_read_once(spark):
+    work = fresh_dir(spark, "test_lines")
+    rows = [("chr1\t1\tA\tT\tCYP2D6\tHIGH\t\tcodeine",), ("chr1\tx\tA\tT\t\t\t\t",), ("chr2\t\tA\tT\t\t\t\t",)]
+    spark.createDataFrame(rows, "line string").coalesce(1).write.text(f"{work}/landing")
+    variants, rejects = scan_variant_files(spark, f"{work}/landing", f"{work}/lines")
+    assert [(r.position, r.gene, r.clinical_significance) for r in variants.collect()] == [(1, "CYP2D6", None)]
+    assert sorted(r.reason for r in rejects.collect()) == ["empty position", "position is not an integer"]
+    assert all("/lines/" in file for output in (variants, rejects) for file in output.inputFiles())
+
+
 def test_late_rows_reach_the_community_tables(spark):
     store, t = TableStore(spark, fresh_dir(spark, "test_community")), dt.datetime(2025, 1, 1)
     runs = spark.createDataFrame([(i, "u", "d", Decimal("0.5"), "LOW", None, t, None) for i in (1, 2)], RUN_SCHEMA)
