@@ -11,12 +11,19 @@ buckets, the second only sequences whose bucket is full enough. The tree grows w
 a table. What a sequence adds to the score of single words doesn't depend on its surroundings, so the
 tree is joined by hash and summed up by document. Only the commonest words and sequences, whose number
 a share of the corpus bounds, are also sent to every task, which saves their rows in the join.
+
+Almost every place of a large corpus has sequences of its own, so what is sent about them takes several times
+the room of the texts. Sequences are therefore counted, and documents scored, in a few parts one after the
+other, and each part's shuffle files are freed before the next.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from allelix.llm.text import LOWER, STEP, Scratch, forget_shuffles, packs, word_hashes
@@ -25,6 +32,8 @@ from allelix.llm.text import LOWER, STEP, Scratch, forget_shuffles, packs, word_
 LONGEST = 4
 #: Occurrences from which on a sequence teaches, in a corpus of any size.
 LEAST = 4
+#: Parts in which a corpus is counted and scored, and the tokens that are worth a part of their own.
+PARTS, PART_TOKENS = 4, 4_000_000
 #: Hash buckets of all sequences, and those of one block, in which they are sent.
 BUCKETS, BLOCK = 1 << 28, 1 << 22
 START, END = np.uint64(1), np.uint64(2)
@@ -104,6 +113,10 @@ def vocabulary(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
 
 
+def part_count(tokens: int) -> int:
+    return min(PARTS, 1 + tokens // PART_TOKENS)
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BUCKETS - 1)).astype(np.uint32)
 
@@ -179,33 +192,54 @@ def _merged(sequence: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
 SENT = (np.uint64, np.uint64, np.uint8, np.uint32)
 
 
-def frequent_sequences(taught: DataFrame, tokens: int) -> DataFrame:
+def frequent_sequences(taught: DataFrame, tokens: int, tables: Scratch | None = None) -> DataFrame:
     """Sequences of two to four words that occur ``LEAST`` times or more, among about ``tokens`` words.
 
     Returns length, sequence, context (all but the last word), last (the last word) and n. Tasks send what they
-    counted packed by range of hashes, and each range is added up on its own.
+    counted packed by range of hashes, and each range is added up on its own. Each part of the ranges is written
+    to ``tables`` as ``frequent-<part>`` before the next is counted.
     """
-    full, ranges = _sequence_buckets(taught), tokens // 500_000 + 1
-    forget_shuffles(taught.sparkSession)
+    tables = tables or Scratch(taught.sparkSession, "sequences")
+    # sent once for all parts; its file is deleted afterwards
+    full, parts = taught.sparkSession.sparkContext.broadcast(_sequence_buckets(taught)), part_count(tokens)
+    ranges = parts * (tokens // 500_000 // parts + 1)
+    found = []
+    for part in range(parts):
+        forget_shuffles(taught.sparkSession)
+        found.append(tables.keep(f"frequent-{part}", _frequent_in(taught, full, ranges, ranges // parts * part, ranges // parts * (part + 1))))
+    full.destroy()
+    return reduce(DataFrame.unionByName, found)
+
+
+def _frequent_in(taught: DataFrame, full: Broadcast, ranges: int, start: int, end: int) -> DataFrame:
+    """The frequent sequences whose hashes lie from range ``start`` to before ``end`` of all ``ranges``."""
+
+    def place(hashes):
+        return (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
 
     def counted(batches):
         held, size = [], 0
 
         def packed():
             columns = _merged(*(np.concatenate(c) for c in zip(*held)))
-            place = (columns[0] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-            rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(first, np.append(first[1:], len(place)))]
-            yield pa.RecordBatch.from_arrays([pa.array(place[first].astype(np.int64)), pa.array(rows, pa.binary())], names=["range", "packed"])
+            places = place(columns[0])
+            first = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+            rows = [b"".join(c[a:b].tobytes() for c in columns) for a, b in zip(first, np.append(first[1:], len(places)))]
+            yield pa.RecordBatch.from_arrays([pa.array(places[first].astype(np.int64)), pa.array(rows, pa.binary())], names=["range", "packed"])
 
         for pack in packs(batches, "doc_id", "text"):
             s = Sequences([text for _, text in pack])
             for n in range(2, LONGEST + 1):
-                at = s.ending(n)
-                at = at[_marked(full, s.hashes[n - 1][at])]
-                held.append([x.astype(t) for x, t in zip((s.hashes[n - 1][at], s.hashes[n - 2][at - 1], np.full(len(at), n), np.ones(len(at))), SENT)])
+                hashes, shorter = s.hashes[n - 1], s.hashes[n - 2]
+                places = place(hashes)
+                at = np.flatnonzero((places >= start) & (places < end) & (s.depth >= n - 1))
+                at = at[_marked(full.value, hashes[at])]
+                if n > 2:  # a frequent sequence begins and ends with frequent ones
+                    at = at[_marked(full.value, shorter[at - 1])]
+                    at = at[_marked(full.value, shorter[at])]
+                held.append([x.astype(t) for x, t in zip((hashes[at], shorter[at - 1], np.full(len(at), n), np.ones(len(at))), SENT)])
                 size += len(at)
-            if size > 4_000_000:
+            if size > 2_000_000:
                 yield from packed()
                 held, size = [], 0
         if size:
@@ -225,16 +259,16 @@ def frequent_sequences(taught: DataFrame, tokens: int) -> DataFrame:
                 if at != place and held:
                     yield added()
                     held = []
-                count, start, place = len(data) // sum(np.dtype(t).itemsize for t in SENT), 0, at
+                count, offset, place = len(data) // sum(np.dtype(t).itemsize for t in SENT), 0, at
                 columns = []
                 for t in SENT:
-                    columns.append(np.frombuffer(data, t, count, start))
-                    start += columns[-1].nbytes
+                    columns.append(np.frombuffer(data, t, count, offset))
+                    offset += columns[-1].nbytes
                 held.append(columns)
         if held:
             yield added()
 
-    return taught.mapInArrow(counted, "range long, packed binary").repartition(ranges // 4 + 1, "range").sortWithinPartitions("range") \
+    return taught.mapInArrow(counted, "range long, packed binary").repartition((end - start) // 4 + 1, "range").sortWithinPartitions("range") \
         .mapInArrow(summed, "length long, sequence long, context long, last long, n long")
 
 
@@ -259,6 +293,7 @@ def grown_tree(tables: Scratch, words: DataFrame, sequences: DataFrame, weight:
         states = tables.keep(f"states-{length}", states)
         rows = tables.keep(f"sequences-{length}", rows.select("sequence", "context", "last", "suffix", "n", "p", "below")
                            .join(states.select("context", "escape"), "context", "left"))
+        forget_shuffles(tables.spark)
         gains += [states.select(F.col("context").alias("hash"), "n", F.col("escape").alias("gain")),
                   rows.filter("escape is not null").select(F.col("sequence").alias("hash"), "n",
                                                            (F.log10(F.col("p") / F.col("below")) - F.col("escape")).alias("gain"))]
@@ -302,16 +337,20 @@ def score_texts(documents: DataFrame, learn: Column, share: float = 5e-7, weight
     top_words, top_counts = top.word.to_numpy(np.int64).view(np.uint64), top.trained.to_numpy(float)
     single = words.select(F.col("word").alias("hash"), F.col("trained").alias("n"), ((F.col("trained") + 1) / unit).alias("p"))
     start = documents.sparkSession.range(1).select(F.lit(int(START)).cast("long").alias("hash"), F.lit(ends).cast("long").alias("n"), F.lit(1.0).alias("p"))
-    sequences = tables.keep("sequences", frequent_sequences(texts.filter("taught"), trained))
+    parts = part_count(tokens or 0)
+    sequences = frequent_sequences(texts.filter("taught"), trained, tables)
     tables.drop()
     tree = grown_tree(tables, single.unionByName(start), sequences, weight, evidence)
     often = F.col("n") >= share * trained
     top = tree.filter(often).toPandas()
     top_hashes, top_gains = top["hash"].to_numpy(np.int64).view(np.uint64), top.gain.to_numpy(float)
     joined = _held_buckets(tree.filter(~often).select("hash"))
-    tables.drop("sequences", *(f"{kind}-{n}" for kind in ("states", "sequences") for n in range(2, LONGEST + 1)))
+    tables.drop(*(f"frequent-{k}" for k in range(PARTS)), *(f"{kind}-{n}" for kind in ("states", "sequences") for n in range(2, LONGEST + 1)))
+
+    held = tables.spark.sparkContext.broadcast((top_words, top_counts, top_hashes, top_gains, joined))
 
     def split(batches):
+        top_words, top_counts, top_hashes, top_gains, joined = held.value
         known, gains = Table(top_words, top_counts), Table(top_hashes, top_gains)
         for pack in packs(batches, "doc_id", "text"):
             s = Sequences([text for _, text in pack])
@@ -339,17 +378,26 @@ def score_texts(documents: DataFrame, learn: Column, share: float = 5e-7, weight
                 pa.array([*own.tolist(), *[None] * asked], pa.list_(pa.float64()))],
                 names=["doc_id", "hash", "kind", "own"])
 
-    parts = texts.select("doc_id", "text").mapInArrow(split, "doc_id long, hash long, kind int, own array<double>")
     rest = words.filter(~common).select(F.col("word").alias("hash"), F.lit(1).alias("kind"), (F.col("trained") > 0).cast("double").alias("has"),
                                         F.log10(F.col("trained") + 1).alias("value")) \
         .unionByName(tree.filter(~often).select("hash", F.lit(2).alias("kind"), F.lit(0.0).alias("has"), F.col("gain").alias("value")))
     width, own = float(np.log10(unit)), lambda k: F.get("own", F.lit(k))
     word, sequence = F.col("kind") == 1, F.col("kind") == 2
-    return parts.join(rest, ["hash", "kind"], "left").groupBy("doc_id").agg(
-        F.round(F.sum(F.coalesce(own(0), word.cast("double")))).cast("long").alias("n_tokens"),
-        F.round(F.sum(F.coalesce(own(1), "has"))).cast("long").alias("n_known"),
-        F.sum(F.coalesce(own(2), F.when(word, F.col("value")))).alias("base"),
-        F.sum(F.coalesce(own(3), F.when(sequence, F.col("value")))).alias("gain")) \
+    scored = []
+    for part in range(parts):
+        asked = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part).select("doc_id", "text") \
+            .mapInArrow(split, "doc_id long, hash long, kind int, own array<double>")
+        # a table of the tree's part in each task saves sorting the many rows that ask for it
+        sums = asked.join(rest.hint("shuffle_hash"), ["hash", "kind"], "left").groupBy("doc_id").agg(
+            F.round(F.sum(F.coalesce(own(0), word.cast("double")))).cast("long").alias("n_tokens"),
+            F.round(F.sum(F.coalesce(own(1), "has"))).cast("long").alias("n_known"),
+            F.sum(F.coalesce(own(2), F.when(word, F.col("value")))).alias("base"),
+            F.sum(F.coalesce(own(3), F.when(sequence, F.col("value")))).alias("gain"))
+        scored.append(tables.keep(f"scores-{part}", sums))
+        forget_shuffles(tables.spark)
+    held.destroy()
+    tables.drop("words", "tree")
+    return reduce(DataFrame.unionByName, scored) \
         .select("doc_id", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
                 (F.col("base") - F.col("n_tokens") * width).alias("base_score"),
                 (F.col("base") - F.col("n_tokens") * width + F.col("gain")).alias("score"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from allelix.llm import main_text, recompression, suffix_tree, toxicity
+from allelix.llm.text import Scratch
 
 
 def said(draw, n, words="abcdefgh"):
@@ -35,6 +36,28 @@ def test_frequent_sequences_and_base_score(spark):
     assert Counter((r.length, r.n) for r in found) == Counter((len(w), n) for w, n in runs.items() if n >= suffix_tree.LEAST)
 
 
+def test_large_corpora_are_counted_and_scored_in_parts(spark, monkeypatch):
+    """No step writes what it needs for the whole corpus at once, and the parts give the same scores."""
+    draw, keep, written = random.Random(6), Scratch.keep, {}
+    frame = spark.createDataFrame([(i, said(draw, 60, "abcdefghijklmnop")) for i in range(100)], "doc_id long, text string")
+
+    def counted(self, name, df):
+        table = keep(self, name, df)
+        written[name] = table.count()
+        return table
+
+    def scores():
+        return [tuple(r) for r in suffix_tree.score_texts(frame, F.col("doc_id") % 5 != 0).orderBy("doc_id").collect()]
+
+    whole = scores()
+    monkeypatch.setattr(suffix_tree, "PART_TOKENS", 1000)
+    monkeypatch.setattr(Scratch, "keep", counted)
+    assert np.allclose(scores(), whole)
+    for kind in ("frequent-", "scores-"):
+        rows = [n for name, n in written.items() if name.startswith(kind)]
+        assert len(rows) == suffix_tree.PARTS and max(rows) < sum(rows) / 2
+
+
 def test_inflected_insults(spark):
     """Only the beginning of the made-up insult ``snark`` is the same in all toxic texts."""
     draw = random.Random(2)
