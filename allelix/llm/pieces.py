@@ -24,10 +24,10 @@ from allelix.llm.text import Remembered, gathered, records
 
 MARK = "▁"
 LATIN = "A-Za-zÀ-ɏ"
-#: (border that no piece may cross, stretches between such borders), finest first.
+#: (border that no piece may cross, stretches between such borders in texts whose marks are spaces), finest first.
 CUTS = [(re.compile(border), re.compile(stretch, re.S)) for border, stretch in (
-    (f"[^{MARK}]{MARK}|[{LATIN}][^{LATIN}{MARK}]|[^{LATIN}{MARK}][{LATIN}]", f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}]+|{MARK}+"),
-    (f"[^{MARK}]{MARK}", f"{MARK}+[^{MARK}]*|[^{MARK}]+"),
+    (f"[^{MARK}]{MARK}|[{LATIN}][^{LATIN}{MARK}]|[^{LATIN}{MARK}][{LATIN}]", f" *[{LATIN}]+| *[^{LATIN} ]+| +"),
+    (f"[^{MARK}]{MARK}", " +[^ ]*|[^ ]+"),
     (r"(?!)", ".+"))]
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 SHORT, NEVER = 48, float("-inf")
@@ -118,26 +118,27 @@ class PieceCoder:
     def encode(self, text: str) -> tuple[bytes, bytes]:
         """Ids with begin and end, and each id's first source byte and the end of the last, both as packed uint32."""
         norm, source = self.normalized(text)
-        parts = [self.stretches[s] for s in self.stretch.findall(norm)]
-        widths = np.frombuffer(b"".join([p[1] for p in parts]), "<u4")
-        borders = source[np.concatenate([[0, 0], np.cumsum(widths), [len(norm)]]).astype(np.int64)]
-        ids = struct.pack("<I", self.begin) + b"".join([p[0] for p in parts]) + struct.pack("<I", self.end)
+        parts = self.stretch.findall(norm.replace(MARK, " "))  # with spaces, Python remembers most of them in half the memory
+        pieces = np.frombuffer(b"".join([self.stretches[s] for s in parts]), "<u4").reshape(-1, 2)
+        borders = source[np.concatenate([[0, 0], np.cumsum(pieces[:, 1]), [len(norm)]]).astype(np.int64)]
+        ids = struct.pack("<I", self.begin) + pieces[:, 0].tobytes() + struct.pack("<I", self.end)
         return ids, borders.astype("<u4").tobytes()
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
-    def _packed(self, stretch: str) -> tuple[bytes, bytes]:
-        ids, widths = [], []
-        for piece in self.merged(stretch):
+    def _packed(self, stretch: str) -> bytes:
+        """The id and the width of each piece in turn, as uint32."""
+        found = []
+        for piece in self.merged(stretch.replace(" ", MARK)):
             if piece in self.ids or not self.bytes:
-                ids.append(self.ids.get(piece, self.unknown))
-                widths.append(len(piece))
+                found += [self.ids.get(piece, self.unknown), len(piece)]
             else:
-                raw = piece.encode()
-                ids += [self.bytes[b] for b in raw]
-                widths += [0] * (len(raw) - 1) + [1]
-        return struct.pack(f"<{len(ids)}I", *ids), struct.pack(f"<{len(widths)}I", *widths)
+                *raw, last = piece.encode()
+                for b in raw:
+                    found += [self.bytes[b], 0]
+                found += [self.bytes[last], 1]
+        return struct.pack(f"<{len(found)}I", *found)
 
     def _merged_short(self, text: str) -> list[str]:
         """The same for a few characters, without a queue: keeps the score of every neighbouring pair."""

@@ -108,7 +108,10 @@ def train(documents: DataFrame, labels: DataFrame, learn: Column, sample: int =
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(
         F.sum(F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))).alias("words")).orderBy(F.xxhash64("doc_id"))
-    taken = documents.sparkSession.createDataFrame(within([tuple(r) for r in sizes.collect()], sample_words), "doc_id long, toxic int")
+    taken = within([tuple(r) for r in sizes.collect()], sample_words)
+    # an Arrow table, since Spark starts further Python workers for a list of rows
+    taken = documents.sparkSession.createDataFrame(pa.table({
+        "doc_id": pa.array([doc_id for doc_id, _ in taken], pa.int64()), "toxic": pa.array([mark for _, mark in taken], pa.int32())}))
     texts = texts.join(F.broadcast(taken), "doc_id")
     having = texts.select("text", "toxic").mapInArrow(_documents_by_word, "word int, toxic long, fine long") \
         .groupBy("word").agg(F.sum("toxic"), F.sum("fine")).toPandas().to_numpy(np.int64)

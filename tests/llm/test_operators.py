@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 
 import numpy as np
 import pytest
@@ -133,6 +134,14 @@ def test_pieces_match_the_library(coder):
         assert np.frombuffer(offsets, "<u4")[-1] == len(text.encode())
 
 
+def test_remembered_pieces_are_small(coder):
+    """A worker keeps up to 800,000 of them."""
+    coder.encode(" ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(600)))
+    sizes = [sys.getsizeof(stretch) + sys.getsizeof(found) + (sum(map(sys.getsizeof, found)) if isinstance(found, tuple) else 0)
+             for stretch, found in coder.stretches.items() if "word" in stretch]
+    assert len(sizes) == 600 and max(sizes) <= 160
+
+
 def test_pieces_of_documents(spark, coder):
     """Made-up texts whose words touch signs, breaks and other scripts, where stretches are cut."""
     frame = documents(spark, ["Word.\nNext,word  (x)y_z 3a ×é÷", "ñandú¿qué?\tпривет!мир", "a\n\n\nb" * 300])
