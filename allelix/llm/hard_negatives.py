op13_hard_negatives: search the index once, for many anchors together

Symptom: Most of the CPU time went into Python: 904 of 1178 CPU seconds per input GB (0.02 GB of vectors, the profiler).
Evidence: Each anchor went through a shard's lists two to three times while its threshold was lowered, one anchor at a time, and looked for positives among rows of all labels.
Fix: The scores of every sixteenth row give a threshold that the wanted rows are sure to reach, so one pass is enough. Anchors go through the lists 64 at a time, and positives are searched among the rows of the anchor's label only.
Effect: at 0.6 GB of input CPU 154 -> 129 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4013 -> 489 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 195 -> 19 s, peak JVM execution memory of a task 120 -> 120 MB; with hot keys, at 0.6 GB of input CPU 147 -> 130 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -1,14 +1,17 @@
 """Hard negatives by threshold joins over an inverted index with suffix-norm bounds.
 
-A shard's index holds a list of rows for each group of dimensions, heaviest dimensions first. The norms of
-what follows a group bound all that it can still add to a score, so rows whose remaining dimensions can't
-reach the threshold are left out of the remaining lists. A query adds up partial scores along the lists,
-drops rows whose score can't reach the threshold even with the bound, and scores the others exactly. It
-starts high and lowers the threshold until all its windows are full, or reach their lower end.
+An index holds a list of rows for each group of dimensions, heaviest dimensions first. The norms of what
+follows a group bound all that it can still add to a score, so rows whose remaining dimensions can't reach
+the threshold are left out of the remaining lists. Queries go through the lists many at a time. They add up
+partial scores, drop rows whose score can't reach the threshold even with the bound, and score the others
+exactly. The scores of a few rows set the threshold: as many of them as are wanted reach it, so that no row
+below it can be among the best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -18,91 +21,108 @@ from allelix.llm.text import Scratch
 
 #: Dimensions of one list.
 GROUP = 8
+#: Rows that share their lists, and queries that go through them together.
+PART, TOGETHER = 1024, 64
+#: One row in so many is scored first, for the threshold.
+SPARSE = 16
 
 
 class Lists:
-    """The inverted index of one shard."""
+    """The inverted index of some rows, best sorted by falling norms."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, first = np.unique(ids, return_index=True)
-        self.labels, self.vectors = labels[first], vectors[first]
-        values = self.vectors.astype(np.float64)
+    def __init__(self, vectors: np.ndarray):
+        values = vectors.astype(np.float64)
         self.dimensions = np.argsort(-np.square(values).sum(0), kind="stable")
-        self.borders = range(0, values.shape[1], GROUP)
-        self.rest = self.suffix_norms(values)
-        self.lists = []
-        for k, at in enumerate(self.borders):
-            rows = np.argsort(-self.rest[:, k], kind="stable")
-            self.lists.append((rows, -self.rest[rows, k], values[np.ix_(rows, self.dimensions[at:at + GROUP])]))
-
-    def suffix_norms(self, values: np.ndarray) -> np.ndarray:
-        """The norm of each row from each border on; zero after the last dimension."""
-        squares = np.square(values[..., self.dimensions])
-        after = np.cumsum(squares[..., ::-1], -1)[..., ::-1][..., ::GROUP]
-        return np.concatenate([np.sqrt(after), np.zeros((*after.shape[:-1], 1))], -1) * (1 + 1e-9)
-
-    def reaching(self, vector: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows with a score of ``least`` or more, and their exact scores."""
-        query = vector.astype(np.float64)
-        rest, partial = self.suffix_norms(query), np.zeros(len(self.ids))
-        for k, (at, (rows, norms, values)) in enumerate(zip(self.borders, self.lists)):
-            listed = len(rows) if least <= 0 else np.searchsorted(norms, -least / max(rest[k], 1e-300), "right")
-            if not listed:
-                break
-            partial[rows[:listed]] += values[:listed] @ query[self.dimensions[at:at + GROUP]]
-        if least > 0:
-            bound = self.rest * rest
-            left = (bound >= least).sum(1)  # the first list without the row
-            partial += bound[np.arange(len(bound)), left]
-        rows = np.flatnonzero(partial * (1 + 1e-9) >= least) if least > 0 else np.arange(len(self.ids))
-        scores = self.vectors[rows] @ vector
-        return rows[scores >= least], scores[scores >= least]
+        self.values = values[:, self.dimensions]
+        self.rest = self.suffix_norms(self.values)
+        self.highest = np.maximum.accumulate(self.rest[::-1])[::-1]  # from each row on
+
+    @staticmethod
+    def suffix_norms(values: np.ndarray) -> np.ndarray:
+        """The norm of each row from each group on; zero after the last one."""
+        after = np.cumsum(np.square(values)[:, ::-1], 1)[:, ::-1][:, ::GROUP]
+        return np.concatenate([np.sqrt(after), np.zeros((len(values), 1))], 1) * (1 + 1e-9)
+
+    def reaching(self, queries: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """For each query, which rows may have a score of its ``least`` or more."""
+        values = queries[:, self.dimensions].astype(np.float64)
+        rest = self.suffix_norms(values)
+        least = least - 1e-9 * self.highest[0, 0] * rest[:, 0]  # sums are rounded
+        needed = (least[:, None] / np.maximum(rest, 1e-9)).min(0)
+        partial, before = np.zeros((len(self.values), len(queries))), len(self.values)
+        for k, at in enumerate(range(0, values.shape[1], GROUP)):
+            listed = np.searchsorted(-self.highest[:, k], -needed[k], "right")
+            partial[listed:before] += np.outer(self.rest[listed:before, k], rest[:, k])
+            partial[:listed] += self.values[:listed, at:at + GROUP] @ values[:, at:at + GROUP].T
+            before = listed
+        return (partial >= least).T
+
+
+class Index:
+    """The rows of one shard, or of one label in it."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+        order = np.argsort(-np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64), kind="stable")
+        self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
+        self.parts = [Lists(self.vectors[at:at + PART]) for at in range(0, len(ids), PART)]
+
+    def reaching(self, queries: np.ndarray, least: Callable[[int, np.ndarray, np.ndarray], float]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, all rows that reach its threshold, maybe some others, and their exact scores.
+
+        ``least`` takes a query's number, a few rows and their scores, and returns the threshold.
+        """
+        few, sparse = np.arange(0, len(self.ids), SPARSE), self.vectors[::SPARSE]
+        for at in range(0, len(queries), TOGETHER):
+            some = queries[at:at + TOGETHER]
+            lowest = np.array([least(at + k, few, scores) for k, scores in enumerate((sparse @ some.T).T)], float)
+            for vector, near in zip(some, np.concatenate([part.reaching(some, lowest) for part in self.parts], 1)):
+                rows = np.flatnonzero(near)
+                yield rows, self.vectors[rows] @ vector
 
     def best(self, rows: np.ndarray, scores: np.ndarray, most: int) -> list[tuple[int, int]]:
         """(id, score) of the first ``most``: higher scores, then smaller ids."""
         order = np.lexsort([self.ids[rows], -scores])[:most]
         return list(zip(self.ids[rows[order]].tolist(), scores[order].tolist()))
 
-    def positives(self, own: int, label: int, vector: np.ndarray, most: int) -> list[tuple[int, int]]:
-        """The best other rows of the same label."""
-        highest = float(self.rest[:, 0].max()) * float(np.linalg.norm(vector.astype(np.float64)))
-        for share in (0.6, 0.4, 0.2, 0.1, None):
-            rows, scores = self.reaching(vector, -np.inf if share is None else max(share * highest, 1))
-            same = (self.labels[rows] == label) & (self.ids[rows] != own)
-            if same.sum() >= most:
-                break
-        return self.best(rows[same], scores[same], most)
-
-    def negatives(self, label: int, vector: np.ndarray, windows: list[tuple[int, int]], most: int) -> list[list[tuple[int, int]]]:
-        """For each window of scores (lowest, highest), the best rows of other labels inside."""
-        found, waiting = [[] for _ in windows], [k for k, (low, high) in enumerate(windows) if low <= high]
-        share = 0.1
-        while waiting:
-            lowest, highest = min(windows[k][0] for k in waiting), max(windows[k][1] for k in waiting)
-            least = max(lowest, highest - share * (highest - lowest) - 1)
-            rows, scores = self.reaching(vector, least)
-            other = self.labels[rows] != label
-            rows, scores = rows[other], scores[other]
-            for k in list(waiting):
-                low, high = windows[k]
-                inside = (scores >= low) & (scores <= high)
-                if inside.sum() >= most and high >= least or least <= low:
-                    found[k] = self.best(rows[inside], scores[inside], most)
-                    waiting.remove(k)
-            share *= 3
-        return found
+    def positives(self, own: np.ndarray, queries: np.ndarray, most: int) -> Iterator[list[tuple[int, int]]]:
+        """For each query, the best rows but its own."""
+        least = lambda k, rows, scores: _nth(scores[self.ids[rows] != own[k]], most, -np.inf)
+        for k, (rows, scores) in enumerate(self.reaching(queries, least)):
+            other = self.ids[rows] != own[k]
+            yield self.best(rows[other], scores[other], most)
+
+    def negatives(self, labels: np.ndarray, queries: np.ndarray, windows: list[list[tuple[int, int]]], most: int) -> Iterator[list[list[tuple[int, int]]]]:
+        """For each query and each of its windows of scores (lowest, highest), the best rows of other labels inside."""
+        def inside(k, rows, scores):
+            other = self.labels[rows] != labels[k]
+            return [other & (scores >= low) & (scores <= high) for low, high in windows[k]]
+
+        def least(k, rows, scores):
+            found = zip(windows[k], inside(k, rows, scores))
+            return min((_nth(scores[fits], most, low) for (low, high), fits in found if low <= high), default=np.inf)
+
+        for k, (rows, scores) in enumerate(self.reaching(queries, least)):
+            yield [self.best(rows[fits], scores[fits], most) for fits in inside(k, rows, scores)]
+
+
+def _nth(scores: np.ndarray, n: int, otherwise: float) -> float:
+    """The ``n``-th highest score, if there are so many."""
+    return np.partition(scores, -n)[-n] if len(scores) >= n else otherwise
 
 
 def _built(answers, asking: list[str], names: list[str]):
-    """An index builder for shards; ``answers`` takes the lists and each query's vector and columns ``asking``."""
+    """An index builder for shards; ``answers`` takes a shard's ids, labels and vectors, sorted by label, and returns
+    the function that answers queries, given their vectors and columns ``asking``."""
 
     def build(table):
         column = lambda rows, name: rows.column(rows.schema.get_field_index(name))
-        lists = Lists(table["vec_id"].to_numpy(), table["label"].to_numpy(), matrix(table["vector"].chunk(0)))
+        ids, first = np.unique(table["vec_id"].to_numpy(), return_index=True)
+        labels = table["label"].to_numpy()[first]
+        order = np.argsort(labels, kind="stable")
+        found = answers(ids[order], labels[order], matrix(table["vector"].chunk(0))[first[order]])
 
         def answer(batch):
-            rest = [column(batch, c).to_pylist() for c in asking]
-            out = [x for vector, *row in zip(matrix(column(batch, "vector")), *rest) for x in answers(lists, vector, *row)]
+            out = list(found(matrix(column(batch, "vector")), *(column(batch, c) for c in asking)))
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * len(names))], names=names)
 
         return answer
@@ -134,8 +154,18 @@ def mine_negatives(vectors: DataFrame, asks: Column, positives: int = 5, negativ
     anchors = tables.keep("anchors", rows.filter("anchor").dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("anchor_id"), "label", "vector"))
     rows, shards = rows.drop("anchor"), shard_count(rows.count())
 
-    def liked(lists, vector, anchor, label):
-        return [(anchor, *x) for x in lists.positives(anchor, label, vector, positives)]
+    def liked(ids, labels, vectors):
+        def answer(queries, anchors, asked_labels):
+            anchors, asked_labels = anchors.to_numpy(), asked_labels.to_numpy()
+            for label in np.unique(asked_labels):  # only rows of its own label can be an anchor's positives
+                same = slice(np.searchsorted(labels, label), np.searchsorted(labels, label, "right"))
+                mine = np.flatnonzero(asked_labels == label)
+                if same.start < same.stop:
+                    index = Index(ids[same], labels[same], vectors[same])
+                    for anchor, rows in zip(anchors[mine].tolist(), index.positives(anchors[mine], queries[mine], positives)):
+                        yield from ((anchor, *x) for x in rows)
+
+        return answer
 
     names = ["anchor_id", "positive_id", "positive_score"]
     found = asked(rows, "vec_id", anchors, shards, _built(liked, ["anchor_id", "label"], names), ", ".join(f"{c} long" for c in names))
@@ -143,10 +173,16 @@ def mine_negatives(vectors: DataFrame, asks: Column, positives: int = 5, negativ
         .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
     anchors = tables.keep("positives", anchors.join(best, "anchor_id"))
 
-    def missed(lists, vector, anchor, label, pairs):
-        windows = [(-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100) for p in pairs]
-        for pair, rows in zip(pairs, lists.negatives(label, vector, windows, negatives)):
-            yield from ((anchor, *pair.values(), *x) for x in rows)
+    def missed(ids, labels, vectors):
+        index = Index(ids, labels, vectors)
+
+        def answer(queries, anchors, asked_labels, pairs):
+            pairs = pairs.to_pylist()
+            windows = [[(-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100) for p in row] for row in pairs]
+            for anchor, row, found in zip(anchors.to_pylist(), pairs, index.negatives(asked_labels.to_numpy(), queries, windows, negatives)):
+                yield from ((anchor, *pair.values(), *x) for pair, rows in zip(row, found) for x in rows)
+
+        return answer
 
     names += ["negative_id", "negative_score"]
     found = asked(rows, "vec_id", anchors, shards, _built(missed, ["anchor_id", "label", "positives"], names), ", ".join(f"{c} long" for c in names))

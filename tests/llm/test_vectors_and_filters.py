@@ -70,6 +70,27 @@ def test_hard_negatives(spark, monkeypatch, count):
     assert len(found) == len(expected) > 500 and set(found) == expected
 
 
+@pytest.mark.parametrize("size", [300, 1 << 29])
+def test_index_goes_over_the_rows_once(monkeypatch, size):
+    draw = np.random.default_rng(4)
+    rows = (draw.normal(size=(20, 20))[draw.integers(0, 20, 3000)] * size + draw.normal(size=(3000, 20)) * size / 3).astype(np.int64) // 4
+    rows[::5], rows[7] = rows[0], 0
+    ids, labels, asking = draw.permutation(3000), draw.integers(0, 3, 3000), np.arange(0, 3000, 30)
+    index, visits, one_pass = hard_negatives.Index(ids, labels, rows), [], hard_negatives.Lists.reaching
+    monkeypatch.setattr(hard_negatives.Lists, "reaching", lambda self, queries, least: visits.append(len(self.values) * len(queries)) or one_pass(self, queries, least))
+
+    def best(query, fits, most):
+        return sorted(((int(i), int(s)) for i, s in zip(ids[fits], rows[fits] @ query)), key=lambda x: (-x[1], x[0]))[:most]
+
+    found = list(index.positives(ids[asking], rows[asking], 5))
+    assert found == [best(rows[k], np.arange(3000) != k, 5) for k in asking]
+    windows = [[(-(-30 * s // 100), 90 * s // 100) for _, s in x] + [(1, 0)] for x in found]
+    for k, row, negatives in zip(asking, windows, index.negatives(labels[asking], rows[asking], windows, 10)):
+        scores = rows @ rows[k]
+        assert negatives == [best(rows[k], (labels != labels[k]) & (scores >= low) & (scores <= high), 10) for low, high in row]
+    assert sum(visits) == 2 * len(rows) * len(asking)
+
+
 def test_filter_audit(spark):
     draw = np.random.default_rng(3)
     text = lambda: " ".join([*(f"w{x}" for x in draw.integers(0, draw.choice([60, 4000]), draw.choice([50, 130]))), *(["#"] if draw.random() < .3 else []),
