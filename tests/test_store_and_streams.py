@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from allelix.operators.uploads import current_status
@@ -171,3 +172,21 @@ def test_one_landed_file_is_assessed_by_many_tasks(spark):
     jobs.assess_and_quarantine(spark, f"{work}/source", requests.schema, work, f"{work}/checkpoint")
     assessed = spark.read.parquet(f"{work}/assessments")
     assert assessed.count() == 200 and len(assessed.inputFiles()) > 1
+
+
+def test_requests_are_read_once_for_results_and_totals(spark, monkeypatch):
+    """Made-up requests in two arrivals; one repeats, three are invalid, and one has a bad line only."""
+    work, line = fresh_dir(spark, "test_totals"), "chr1\t{}\t.\tA\tT\t.\t.\tGene=CYP2D6;IMPACT=HIGH"
+    rows = [(1, "Codeine", line.format(5)), (1, "Codeine", line.format(5)), (2, " codeine", line.format(5)), (3, None, line.format(5)),
+            (4, "Codeine", None), (5, "", ""), (6, "Codeine", line.format("x"))]
+    requests = spark.createDataFrame(rows, "request_id long, drug_name string, vcf_content string")
+    read, one_read = [], jobs.read_stream
+    monkeypatch.setattr(jobs, "read_stream", lambda spark, path, *args: read.append(path) or one_read(spark, path, *args))
+    for wave in ("request_id > 1", "request_id = 1", None):
+        if wave:
+            requests.where(wave).coalesce(1).write.mode("append").parquet(f"{work}/source")
+        jobs.assessment_streams(spark, f"{work}/source", requests.schema, f"{work}/results", f"{work}/totals", f"{work}/checkpoint")
+    assert sorted(r.request_id for r in spark.read.parquet(f"{work}/results").collect()) == [1, 1, 2, 6]
+    assert sorted(tuple(r) for r in jobs.assessment_totals(spark, f"{work}/totals").collect()) \
+        == [(" codeine", 1, 0, 0, 1, 0.1), ("Codeine", 3, 0, 2, 1, pytest.approx(1.12 / 3))]
+    assert read == [f"{work}/source"] * 3
