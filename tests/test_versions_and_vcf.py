@@ -13,6 +13,7 @@ from allelix.operators.assessment import assess_requests
 from allelix.plans import entity_jobs, model_jobs
 from allelix.plans.variant_etl import run_vcf_etl
 from allelix.session import fresh_dir
+from allelix.sources import vcf
 from allelix.sources.store import TableStore
 from allelix.sources.vcf import numbered_lines
 from allelix.streaming import jobs
@@ -119,6 +120,20 @@ def test_quarantine_stream_restarts(spark):
     assert sorted(map(str, spark.read.parquet(f"{work}/assessments").select(columns).collect())) == sorted(map(str, assess_requests(rows).collect()))
 
 
+def test_rejected_lines_need_no_info_fields(spark):
+    """Made-up texts: null, empty and repeated ones, blank, short and comment lines, and positions of many kinds."""
+    line = "chr1\t{}\t.\tA\tT\t.\t.\tGENE=CYP2C9"
+    positions = ["5", "x", "", " 7 ", "2147483648", "-1", "1.5"]
+    text = "\n".join(["#" + line.format("x"), " \t\t\t\t\t\t\t\t", "chr1\tx", *map(line.format, positions), line.format("y") + "\r", "\r", ""])
+    requests = spark.createDataFrame([(1, text), (1, text), (2, None), (3, ""), (None, line.format("z"))], "request_id long, vcf_content string")
+    variants, rejects = vcf.parse_vcf_requests(requests)
+    parsed = requests.select("request_id", F.explode(vcf.vcf_line_array()).alias("l")).where("l.position is null")
+    found = sorted(map(str, rejects.select("request_id", "line_no", "text").collect()))
+    assert found == sorted(map(str, parsed.select("request_id", "l.line_no", "l.text").collect())) and len(found) > 9
+    parses_genes = lambda df: "GENE=" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert parses_genes(variants) and not parses_genes(rejects)
+
+
 def test_enhanced_model_scores_from_its_path_alone(spark, small, odd):
     path = fresh_dir(spark, "test_enhanced")
     model_jobs.train_enhanced(spark, small, path, ["logistic"])
